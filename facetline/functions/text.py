@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,3 +64,22 @@ def safe_ratio(n, d, default=None, scale: int | None = None) -> Column:
     if scale is not None:
         q = F.round(q, scale)
     return q if default is None else F.coalesce(q, F.lit(default))
+
+
+@F.pandas_udf("string")
+def _nfc(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+
+def nfc(c) -> Column:
+    """Unicode NFC form, so composed and decomposed accents compare equal.
+
+    Spark has no built-in normaliser; this Arrow-batched helper is the only
+    Python on the path and sees one short label at a time.
+    """
+    return _nfc(_col(c))
+
+
+def folded(c) -> Column:
+    """Label text for matching: NFC, trimmed and lower-cased."""
+    return F.lower(F.trim(nfc(c)))
