@@ -9,6 +9,7 @@ import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from facetline.functions.casts import _col
 
@@ -66,7 +67,7 @@ def safe_ratio(n, d, default=None, scale: int | None = None) -> Column:
     return q if default is None else F.coalesce(q, F.lit(default))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 

@@ -53,7 +53,7 @@ def ad_entities(ad_insights: DataFrame) -> DataFrame:
 
 
 def _action_sum(action_type: str) -> F.Column:
-    matching = F.filter(F.col("actions"), lambda a: a["action_type"] == F.lit(action_type))
+    matching = F.filter(F.coalesce(F.col("actions"), F.array()), lambda a: a["action_type"] == F.lit(action_type))
     return F.aggregate(matching, F.lit(0.0),
                        lambda acc, a: acc + F.coalesce(a["value"].try_cast("double"), F.lit(0.0)))
 
