@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetline.functions.text import safe_ratio
@@ -156,3 +156,120 @@ def build_ledger_lines(spark: SparkSession, tables: str) -> DataFrame:
 def build_supplier_concentration(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly supplier concentration risk."""
     return supplier_concentration(RawTables(spark, tables).journal_docs)
+
+
+# Statement lines by code, after the national chart of accounts: (statement,
+# code, account prefixes, sign). Sign +1 reads debit minus credit (assets and
+# expenses), -1 credit minus debit (liabilities, equity and income).
+STATEMENT_LINES = [
+    ("balance_sheet", "100", ("111", "112", "113", "121", "128", "131", "133", "136", "138", "141", "15"), 1),
+    ("balance_sheet", "130", ("131", "133", "136", "138"), 1),
+    ("balance_sheet", "140", ("15",), 1),
+    ("balance_sheet", "300", ("3",), -1),
+    ("balance_sheet", "310", ("331", "333", "334", "335", "336", "337", "338"), -1),
+    ("balance_sheet", "311", ("331",), -1),
+    ("balance_sheet", "400", ("4",), -1),
+    ("income_statement", "10", ("511",), -1),
+    ("income_statement", "_521", ("521",), 1),
+    ("income_statement", "11", ("632",), 1),
+    ("income_statement", "21", ("515",), -1),
+    ("income_statement", "_635", ("635",), 1),
+    ("income_statement", "25", ("641",), 1),
+    ("income_statement", "26", ("642",), 1),
+    ("income_statement", "31", ("711",), -1),
+    ("income_statement", "_811", ("811",), 1),
+    ("income_statement", "_821", ("821",), 1),
+]
+
+# Cash accounts, and the counterpart prefixes of investing and financing flows
+# that the operating cash flow (code 20) leaves out.
+CASH_ACCOUNTS = ("111", "112", "113")
+NON_OPERATING_COUNTERPARTS = ("21", "22", "24", "34", "41", "111", "112", "113")
+
+STATEMENT_CODES = {
+    "balance_sheet": ["100", "130", "140", "300", "310", "311", "400"],
+    "income_statement": ["10", "11", "20", "21", "25", "26", "31", "60"],
+    "cash_flow": ["20"],
+}
+
+
+def _starts(c: F.Column, prefixes) -> F.Column:
+    cond = None
+    for p in prefixes:
+        term = c.startswith(p)
+        cond = term if cond is None else cond | term
+    return cond
+
+
+def _key(statement: str, code: str) -> str:
+    return f"{statement}:{code}"
+
+
+def statement_movements(journal_docs: DataFrame) -> DataFrame:
+    """Monthly movement per statement line: one row per month, one column per
+    ``statement:code``. Each journal line is tagged with every line it feeds
+    in one pass, so the journal is scanned and shuffled once."""
+    lines = ledger_lines(journal_docs).filter(F.col("posted_date").isNotNull()).select(
+        F.trunc("posted_date", "month").alias("month"), "account_number", "corresponding_account_number",
+        (F.coalesce("debit_amount", F.lit(0)) - F.coalesce("credit_amount", F.lit(0))).alias("net"))
+    acct, other = F.col("account_number"), F.col("corresponding_account_number")
+    tags = [F.when(_starts(acct, prefixes), F.struct(F.lit(_key(st, code)).alias("k"),
+                                                     (F.col("net") * F.lit(sign)).alias("v")))
+            for st, code, prefixes, sign in STATEMENT_LINES]
+    operating = _starts(acct, CASH_ACCOUNTS) & ~F.coalesce(_starts(other, NON_OPERATING_COUNTERPARTS), F.lit(False))
+    tags.append(F.when(operating, F.struct(F.lit(_key("cash_flow", "20")).alias("k"), F.col("net").alias("v"))))
+    tagged = lines.select("month", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())).alias("t"))
+    keys = [_key(st, c) for st, c, _, _ in STATEMENT_LINES] + [_key("cash_flow", "20")]
+    wide = tagged.select("month", F.col("t.k").alias("k"), F.col("t.v").alias("v")).groupBy("month").pivot(
+        "k", keys).agg(F.sum("v"))
+    span = wide.agg(F.min("month").alias("a"), F.max("month").alias("b"))
+    months = span.select(F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month"))
+    return months.join(wide, "month", "left").select(
+        "month", *[F.coalesce(F.col(f"`{k}`"), F.lit(0)).cast("decimal(20,4)").alias(k) for k in keys])
+
+
+def financial_statements_monthly(journal_docs: DataFrame) -> DataFrame:
+    """Balance sheet, income statement and cash flow per month, one column per code.
+
+    ``amount_<code>`` is the month's figure and ``prev_amount_<code>`` the
+    previous month's; balance-sheet figures are closing balances (cumulative),
+    the others the month's flows. Months between the first and last posting
+    are all present. Everything after the single aggregation works on one row
+    per month, so it is small whatever the journal size.
+    """
+    wide = statement_movements(journal_docs)
+
+    def c(st: str, code: str) -> F.Column:
+        return F.col(f"`{_key(st, code)}`")
+
+    inc = "income_statement"
+    revenue = c(inc, "10") - c(inc, "_521")
+    gross = revenue - c(inc, "11")
+    figures = {
+        "balance_sheet": {code: c("balance_sheet", code) for code in STATEMENT_CODES["balance_sheet"]},
+        inc: {"10": revenue, "11": c(inc, "11"), "20": gross, "21": c(inc, "21"), "25": c(inc, "25"),
+              "26": c(inc, "26"), "31": c(inc, "31"),
+              "60": gross + c(inc, "21") - c(inc, "_635") - c(inc, "25") - c(inc, "26") + c(inc, "31")
+              - c(inc, "_811") - c(inc, "_821")},
+        "cash_flow": {"20": c("cash_flow", "20")},
+    }
+    # One row per month: ordering the month table needs no partitioning.
+    w = Window.orderBy("month")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    out = None
+    for statement, codes in figures.items():
+        part = wide.select("month", *[v.alias(k) for k, v in codes.items()])
+        if statement == "balance_sheet":
+            part = part.select("month", *[F.sum(k).over(running).alias(k) for k in codes])
+        part = part.select(
+            F.lit(statement).alias("statement"), "month",
+            *[F.col(k).cast("decimal(20,4)").alias(f"amount_{k}") for k in codes],
+            *[F.coalesce(F.lag(k).over(w), F.lit(0)).cast("decimal(20,4)").alias(f"prev_amount_{k}")
+              for k in codes])
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def build_financial_statements_monthly(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly financial statements from the journal."""
+    return financial_statements_monthly(RawTables(spark, tables).journal_docs)
