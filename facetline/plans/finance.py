@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from facetline.functions.text import safe_ratio
 from facetline.operators.dedup import top_k_with_ties
 from facetline.plans.erp import parse_payment_refs
-from facetline.plans.staging import current_erp_orders, current_journal_docs
+from facetline.plans.sales import receivable_lines
+from facetline.plans.staging import current_erp_orders, current_journal_docs, current_stock
 from facetline.settings import DEPOSIT_SHARE
 from facetline.sources.tables import RawTables
 
@@ -273,3 +274,50 @@ def financial_statements_monthly(journal_docs: DataFrame) -> DataFrame:
 def build_financial_statements_monthly(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly financial statements from the journal."""
     return financial_statements_monthly(RawTables(spark, tables).journal_docs)
+
+
+# ERP item type of a certified loose stone, which is ready once it is in stock.
+STONE_TYPE = "diamond"
+DELIVERED = "Delivered"
+
+
+def variant_in_stock(stock_levels: DataFrame, ignored_locations=()) -> DataFrame:
+    """Variants with positive available stock at a counted location."""
+    s = current_stock(stock_levels)
+    if ignored_locations:
+        s = s.filter(~F.col("loc_id").isin(*ignored_locations))
+    return s.groupBy("variant_id").agg(
+        F.sum(F.greatest(F.col("qty_available"), F.lit(0))).alias("available")).filter(F.col("available") > 0)
+
+
+def pending_order_readiness(receivable_lines: DataFrame, stock_levels: DataFrame,
+                            ignored_locations=()) -> DataFrame:
+    """Readiness of each receivable order from stock and serial records.
+
+    A stone line is ready when its variant is in stock; any other line also
+    needs a serial number recorded against it. An order is ``delivered`` when
+    the ERP says so, ``complete`` when every line is ready and ``waiting``
+    otherwise; its debt is the ERP total minus the paid amount.
+    ``receivable_lines`` carry order_id, order_item_id, variant_id, item type,
+    serial numbers, fulfilment status and debt.
+    """
+    stocked = variant_in_stock(stock_levels, ignored_locations).select("variant_id", F.lit(True).alias("_stocked"))
+    lines = receivable_lines.join(stocked, "variant_id", "left")
+    has_serial = F.size(F.filter(F.split(F.coalesce("serial_numbers", F.lit("")), "\n"),
+                                 lambda x: F.trim(x) != "")) > 0
+    stocked_col = F.coalesce(F.col("_stocked"), F.lit(False))
+    ready = F.when(F.col("item_type") == STONE_TYPE, stocked_col).otherwise(stocked_col & has_serial)
+    per = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("line_count"),
+        F.count_if(ready).cast("bigint").alias("ready_lines"),
+        F.max("fulfillment_status").alias("fulfillment_status"),
+        F.max("debt").alias("debt"))
+    status = (F.when(F.col("fulfillment_status") == DELIVERED, "delivered")
+              .when(F.col("ready_lines") == F.col("line_count"), "complete").otherwise("waiting"))
+    return per.select("order_id", "line_count", "ready_lines", status.alias("readiness"), "debt")
+
+
+def build_pending_order_readiness(spark: SparkSession, tables: str) -> DataFrame:
+    """Receivable orders with their readiness to hand over."""
+    t = RawTables(spark, tables)
+    return pending_order_readiness(receivable_lines(t.shop_orders, t.erp_orders, t.deleted_docs), t.stock_levels)

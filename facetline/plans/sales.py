@@ -285,9 +285,10 @@ def customer_value(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs:
         "first_order_date", "last_order_date", (F.col("order_count") > 1).alias("is_repeat"))
 
 
-def receivable_items(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
+def receivable_lines(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
     """Non-gift lines of uncancelled, not fully paid orders of at least the
-    minimum total, outside excluded channels, with the order's debt."""
+    minimum total, outside excluded channels, with the order's debt and the
+    ERP item's type, serials and the order's fulfilment status."""
     u = unified_orders_wide(shop_orders, erp_orders, deleted_docs)
     channel = F.col("sales_channel")
     orders = u.filter(F.col("erp_order_id").isNotNull() & (F.col("cancelled_status") == "uncancelled")
@@ -298,7 +299,20 @@ def receivable_items(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs
                                .cast("decimal(20,4)").alias("debt"))
     items = unified_items_wide(shop_orders, erp_orders, deleted_docs).filter(
         ~F.col("e_type").eqNullSafe("gift"))
-    return items.join(orders, "order_id").select("order_item_id", "order_id", "net_amount", "debt")
+    serials = erp_items(current_erp_orders(erp_orders, deleted_docs)).select(
+        F.col("item_id").alias("e_item_id"), "serial_numbers")
+    status = current_erp_orders(erp_orders, deleted_docs).select(
+        F.col("name").alias("order_id"), "fulfillment_status")
+    return (items.join(orders, "order_id").join(serials, "e_item_id", "left").join(status, "order_id", "left")
+            .select("order_item_id", "order_id", "net_amount", "debt", "variant_id",
+                    F.col("e_type").alias("item_type"), "serial_numbers", "fulfillment_status"))
+
+
+def receivable_items(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
+    """Non-gift lines of uncancelled, not fully paid orders of at least the
+    minimum total, outside excluded channels, with the order's debt."""
+    return receivable_lines(shop_orders, erp_orders, deleted_docs).select(
+        "order_item_id", "order_id", "net_amount", "debt")
 
 
 def quality_checks_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
