@@ -19,8 +19,8 @@ from facetline.functions.masking import mask_email, mask_phone
 from facetline.functions.text import band, colon_key
 from facetline.functions.timefn import completed_years, local_date
 from facetline.operators.quality import check_accepted_values, check_not_null, check_relationship, check_unique
-from facetline.plans.erp import erp_items, monthly_targets, sales_teams
-from facetline.plans.staging import current_erp_orders, current_shop_orders
+from facetline.plans.erp import erp_items, monthly_targets, sales_persons, sales_teams
+from facetline.plans.staging import current_erp_orders, current_products, current_shop_orders
 from facetline.plans.storefront import order_lines, storefront_customers
 from facetline.settings import (
     AGE_BAND_EDGES, AGE_BAND_LABELS, COMPENSATION_TAG, EXCLUDED_CHANNEL_MARK, EXCLUDED_CHANNELS,
@@ -53,7 +53,7 @@ def unified_order_frame(shop: DataFrame, erp: DataFrame) -> DataFrame:
     e = _matched_erp(erp).select(*[F.col(c).alias("e_" + c) for c in
                                    ("name", "order_number", "customer", "split_order_group", "total_amount",
                                     "net_total", "paid_amount", "total_qty", "financial_status", "creation",
-                                    "match_id", "real_order_date")])
+                                    "match_id", "real_order_date", "primary_sales_person")])
     j = s.join(e, s["s_id"] == e["e_match_id"], "full")
     shop_customer = F.col("s_customer.id").cast("string")
     return j.select(
@@ -99,6 +99,7 @@ def unified_items_wide(shop_orders: DataFrame, erp_orders: DataFrame, deleted_do
         F.col("line_id").alias("s_line_id"), F.col("line_index").alias("s_line_index"),
         F.col("variant_id").alias("s_variant_id"), F.col("sku").alias("s_sku"),
         F.col("barcode").alias("s_barcode"), F.col("quantity").alias("s_quantity"),
+        F.col("product_id").alias("s_product_id"), F.col("type").alias("s_type"),
         F.col("price").alias("s_price"), F.col("total_discount").alias("s_discount"),
         F.lit(True).alias("s_present"))
     ei = erp_items(erp.select("name", "items")).join(
@@ -285,6 +286,123 @@ def customer_value(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs:
         "first_order_date", "last_order_date", (F.col("order_count") > 1).alias("is_repeat"))
 
 
+# Price bands of the wide metrics table on the order total, in millions of
+# VND: below 30, 30 to 50 inclusive, then up to 80, up to 120, above 120.
+METRIC_BAND_LABELS = ("1. <30", "2. 30-50", "3. 50-80", "4. 80-120", "5. >120")
+
+# Storefront line type of placeholder products sold before a catalog item exists.
+VIRTUAL_TYPE = "virtual"
+
+
+def metric_price_band(c) -> F.Column:
+    m = 1_000_000
+    c = F.col(c) if isinstance(c, str) else c
+    return (F.when(c < 30 * m, METRIC_BAND_LABELS[0]).when(c <= 50 * m, METRIC_BAND_LABELS[1])
+            .when(c <= 80 * m, METRIC_BAND_LABELS[2]).when(c <= 120 * m, METRIC_BAND_LABELS[3])
+            .when(c > 120 * m, METRIC_BAND_LABELS[4]))
+
+
+def allocate(measure: str, grain: list[str]) -> F.Column:
+    """``measure`` divided by the number of rows sharing ``grain``, so that a
+    sum over a fanned-out table counts the measure once per grain."""
+    return F.col(measure) / F.count(F.lit(1)).over(Window.partitionBy(*grain))
+
+
+SALES_ALL_METRICS_COLUMNS = [
+    "date", "sales_person", "daily_target", "kpi_row_count", "allocated_daily_target",
+    "order_id", "order_number", "order_date", "split_order_group", "customer_id", "sales_channel",
+    "total_price", "total_price_range", "order_row_count", "allocated_total_price",
+    "attribution_key", "allocated_percentage", "allocated_amount", "allocated_amount_by_order",
+    "order_item_id", "variant_id", "product_id", "product_name", "product_type", "item_type",
+    "product_quantity", "allocated_product_quantity", "product_total_price", "allocated_product_total_price",
+    "customer_age_group", "customer_gender",
+    "salesperson_name", "salesperson_region", "salesperson_store", "salesperson_position", "salesperson_parent",
+    "primary_sales_person", "primary_salesperson_name", "primary_salesperson_region",
+    "primary_salesperson_store", "primary_salesperson_position",
+]
+
+
+def sales_all_metrics(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame,
+                      staff: DataFrame, shop_products: DataFrame, as_of) -> DataFrame:
+    """KPI day x order x line x person, with allocated additive measures.
+
+    Starts from the daily KPI rows, so a day with a target and no sale keeps
+    one row, and orders without a named sales-team member do not appear.
+    Every measure repeated by the fan-out is divided by the rows of its own
+    grain (KPI day, order, attribution row, line), so sums over any slice of
+    the table equal the source totals. A paid ``virtual`` storefront line
+    takes the ERP item type, and so does a line the storefront lacks.
+
+    Customer and product attributes are joined at order and line grain before
+    the fan-out, so the widest frame is shuffled only for the KPI join.
+    """
+    unified = unified_orders_wide(shop_orders, erp_orders, deleted_docs)
+    orders = sales_orders_wide(unified)
+    profiles = storefront_customers(shop_orders).select(
+        F.col("customer_id").cast("string").alias("customer_id"),
+        age_group(F.col("birthday"), as_of).alias("customer_age_group"),
+        F.col("gender").alias("customer_gender"))
+    orders = orders.join(profiles, "customer_id", "left").select(
+        "order_id", "erp_order_id", "order_number", "order_date", "split_order_group", "customer_id",
+        "sales_channel", "total_price", F.col("e_primary_sales_person").alias("primary_sales_person"),
+        "customer_age_group", "customer_gender")
+
+    products = current_products(shop_products).select(
+        F.col("id").alias("product_id"), F.col("title").alias("product_name"))
+    items = unified_items_wide(shop_orders, erp_orders, deleted_docs).join(
+        orders.select("order_id"), "order_id", "left_semi")
+    s_type = F.col("s_type")
+    product_type = F.when((F.lower(s_type) == VIRTUAL_TYPE) & (F.col("gross_amount") > 0),
+                          F.coalesce(F.col("e_type"), s_type)).otherwise(F.coalesce(s_type, F.col("e_type")))
+    items = items.select("order_id", "order_item_id", "variant_id", F.col("s_product_id").alias("product_id"),
+                         product_type.alias("product_type"), F.col("e_type").alias("item_type"),
+                         F.col("quantity").alias("product_quantity"),
+                         F.col("gross_amount").alias("product_total_price"))
+    items = items.join(products, "product_id", "left")
+
+    teams = sales_teams(erp_orders, deleted_docs).select(
+        "erp_order_id", "order_sales_team_id", F.col("sales_person").alias("attributed_person"),
+        "allocated_percentage", "allocated_amount")
+
+    sales = (orders.join(items, "order_id", "left")
+             .join(teams, "erp_order_id", "left")
+             .withColumn("attribution_key", F.when(F.col("order_sales_team_id").isNotNull(),
+                                                   F.concat_ws(":", "order_id", "order_sales_team_id"))))
+    sales = sales.select(
+        "*",
+        F.count(F.lit(1)).over(Window.partitionBy("order_id")).alias("order_row_count"),
+        allocate("total_price", ["order_id"]).cast("decimal(38,6)").alias("allocated_total_price"),
+        allocate("allocated_amount", ["order_id", "attribution_key"]).cast("decimal(38,6)")
+        .alias("allocated_amount_by_order"),
+        allocate("product_quantity", ["order_id", "order_item_id"]).cast("decimal(38,6)")
+        .alias("allocated_product_quantity"),
+        allocate("product_total_price", ["order_id", "order_item_id"]).cast("decimal(38,6)")
+        .alias("allocated_product_total_price"),
+        metric_price_band("total_price").alias("total_price_range"))
+
+    attributions = sales_attributions(shop_orders, erp_orders, deleted_docs)
+    kpi = sales_kpi_daily(attributions, monthly_targets(staff), as_of).select("sales_person", "date", "daily_target")
+    j = kpi.join(sales, (kpi["date"] == sales["order_date"]) & (kpi["sales_person"] == sales["attributed_person"]),
+                 "left")
+    j = j.select("*",
+                 F.count(F.lit(1)).over(Window.partitionBy("date", "sales_person")).alias("kpi_row_count"),
+                 allocate("daily_target", ["date", "sales_person"]).cast("decimal(38,6)")
+                 .alias("allocated_daily_target"))
+
+    persons = sales_persons(staff)
+    person = persons.select(
+        F.col("sales_person_id").alias("sales_person"), F.col("sales_person_name").alias("salesperson_name"),
+        F.col("region").alias("salesperson_region"), F.col("store").alias("salesperson_store"),
+        F.col("position").alias("salesperson_position"), F.col("parent_name").alias("salesperson_parent"))
+    primary = persons.select(
+        F.col("sales_person_id").alias("primary_sales_person"),
+        F.col("sales_person_name").alias("primary_salesperson_name"),
+        F.col("region").alias("primary_salesperson_region"), F.col("store").alias("primary_salesperson_store"),
+        F.col("position").alias("primary_salesperson_position"))
+    j = j.join(person, "sales_person", "left").join(primary, "primary_sales_person", "left")
+    return j.select(*SALES_ALL_METRICS_COLUMNS)
+
+
 def receivable_lines(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
     """Non-gift lines of uncancelled, not fully paid orders of at least the
     minimum total, outside excluded channels, with the order's debt and the
@@ -379,3 +497,9 @@ def build_quality_checks_sales(spark: SparkSession, tables: str) -> DataFrame:
     orders = sales_orders(t.shop_orders, t.erp_orders, t.deleted_docs)
     items = sales_order_items(t.shop_orders, t.erp_orders, t.deleted_docs, t.shop_products)
     return quality_checks_sales(orders, items)
+
+
+def build_sales_all_metrics(spark: SparkSession, tables: str, as_of: str = "2024-12-31") -> DataFrame:
+    """Wide sales table at KPI day x order x line x person grain."""
+    t = RawTables(spark, tables)
+    return sales_all_metrics(t.shop_orders, t.erp_orders, t.deleted_docs, t.staff, t.shop_products, as_of)
