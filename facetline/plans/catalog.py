@@ -1,5 +1,6 @@
 """Catalog feeds: variant sale prices, the published jewelry feed, the loose
-diamond catalog and the pairing of ring settings with stocked diamonds.
+diamond catalog, the pairing of ring settings with stocked diamonds and the
+wedding-ring sets.
 
 Product titles read ``<type> <design code> <collection>`` and variant titles
 ``<karat> / <colour>``; the feeds parse both with built-in string functions.
@@ -23,6 +24,13 @@ WEB_SCOPES = ("global", "web")
 STONE_PRODUCT_TYPE = "Kim cương viên"
 SETTING_PRODUCT_TYPE = "Vỏ nhẫn"
 
+# Product type of wedding rings, and the two genders a wedding set pairs.
+WEDDING_PRODUCT_TYPE = "Nhẫn cưới"
+SET_GENDERS = ("female", "male")
+
+# Scope a wedding set's members need to appear in the web feed.
+WEDDING_FEED_SCOPE = "global"
+
 # Default discount in percent when no collection deal applies.
 DEFAULT_DISCOUNT = 16
 
@@ -176,6 +184,47 @@ def setting_diamond_pairs(variants: DataFrame, stock: DataFrame) -> DataFrame:
                     "certificate_number", "diamond_price", F.col("_i").alias("turn"))
 
 
+def wedding_ring_sets(designs: DataFrame, variants: DataFrame, stock: DataFrame) -> DataFrame:
+    """Wedding sets that have a member of each gender, with summed prices and
+    stock and their members nested with their variants.
+
+    ``designs`` (set_id, design_code, gender) registers the design codes of
+    each set. A member is a wedding-ring product of a registered design; its
+    price is its cheapest variant and its stock the sum over its variants, so
+    every member counts once in the set sums however many variants it has.
+    ``is_web_listed`` holds when every member has the web feed's scope.
+    The catalog is a reference table, so a set's members and variants are
+    bounded by the catalog, not by the order volume.
+    """
+    v = variants.filter(F.col("product_type") == WEDDING_PRODUCT_TYPE).join(
+        stock.select("variant_id", "available"), "variant_id", "left")
+    v = v.withColumn("available", F.coalesce("available", F.lit(0)).cast("bigint"))
+    members = v.groupBy("product_id", "design_code").agg(
+        F.first("title").alias("title"), F.first("published_scope").alias("published_scope"),
+        F.min("price").alias("price"), F.sum("available").cast("bigint").alias("stock"),
+        F.sort_array(F.collect_list(F.struct("variant_id", "karat", "colour", "sku", "price", "available")))
+        .alias("variants"))
+    d = designs.select("set_id", "design_code", F.lower(F.trim("gender")).alias("gender")).filter(
+        F.col("gender").isin(*SET_GENDERS)).dropDuplicates(["set_id", "design_code", "gender"])
+    m = d.join(members, "design_code")
+    sets = m.groupBy("set_id").agg(
+        F.count_distinct("gender").alias("_genders"),
+        F.count_distinct("product_id").cast("int").alias("member_count"),
+        F.sum("price").cast("decimal(20,4)").alias("price_total"),
+        F.sum("stock").cast("bigint").alias("stock_total"),
+        F.sum(F.when(F.col("gender") == "female", F.col("stock"))).alias("_female_stock"),
+        F.sum(F.when(F.col("gender") == "male", F.col("stock"))).alias("_male_stock"),
+        F.bool_and(F.coalesce(F.col("published_scope") == WEDDING_FEED_SCOPE, F.lit(False))).alias("is_web_listed"),
+        F.array_join(F.sort_array(F.collect_set("design_code")), ", ").alias("design_codes"),
+        F.sort_array(F.collect_list(F.struct("gender", "design_code", "product_id", "title", "price", "stock",
+                                             "variants"))).alias("members"))
+    return sets.filter(F.col("_genders") == len(SET_GENDERS)).select(
+        "set_id", F.concat_ws(" ", F.lit(WEDDING_PRODUCT_TYPE), "set_id").alias("set_title"), "design_codes",
+        "member_count", "price_total", "stock_total",
+        F.greatest(F.lit(0), F.least("_female_stock", "_male_stock")).cast("bigint").alias("pairs_in_stock"),
+        "is_web_listed", "members")
+
+
 # Jobs reading a folder of raw tables.
 
 def build_variant_prices(spark: SparkSession, tables: str, as_of: str = "2024-12-31") -> DataFrame:
@@ -208,3 +257,9 @@ def build_setting_diamond_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Ring settings paired with stocked diamonds."""
     t = RawTables(spark, tables)
     return setting_diamond_pairs(catalog_variants(t.shop_products), variant_stock(t.stock_levels))
+
+
+def build_wedding_ring_sets(spark: SparkSession, tables: str, designs: DataFrame) -> DataFrame:
+    """Wedding sets over the catalog of ``tables``; ``designs`` is the set register."""
+    t = RawTables(spark, tables)
+    return wedding_ring_sets(designs, catalog_variants(t.shop_products), variant_stock(t.stock_levels))
