@@ -27,3 +27,19 @@ def month_start(c) -> Column:
 def completed_years(birth, as_of) -> Column:
     """Whole years from ``birth`` to ``as_of`` (29 February handled as a calendar)."""
     return F.timestamp_diff("YEAR", _col(birth).cast("timestamp"), _col(as_of).cast("timestamp"))
+
+
+# Seconds from the spreadsheet day-serial origin (1899-12-30) to the Unix epoch.
+SERIAL_EPOCH_OFFSET = 2209161600
+
+
+def serial_to_timestamp(c, dtype: str = "timestamp") -> Column:
+    """Spreadsheet day serials (days since 1899-12-30, fraction = time of day)
+    to UTC timestamps rounded half-even to the second, or to dates."""
+    seconds = F.bround(_col(c).cast("double") * F.lit(86400.0)) - F.lit(SERIAL_EPOCH_OFFSET)
+    ts = F.timestamp_seconds(seconds.cast("bigint"))
+    if dtype == "timestamp":
+        return ts
+    # UTC wall clock, whatever the session time zone.
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts)
+    return F.to_date(wall) if dtype == "date" else wall

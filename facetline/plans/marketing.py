@@ -1,5 +1,6 @@
-"""Marketing marts: ad entities, daily ad performance, segment labels and
-zero-filled daily grids per campaign and per ad platform."""
+"""Marketing marts: ad entities, daily ad performance, segment labels,
+zero-filled daily grids per campaign and per ad platform, and hourly
+search-campaign metrics."""
 
 from __future__ import annotations
 
@@ -164,6 +165,42 @@ def omnichannel_daily(spark: SparkSession, platform_days: list[DataFrame], as_of
         surrogate_key(F.date_format("report_date", "yyyy-MM-dd"), "platform_name").alias("marketing_perf_key"))
 
 
+# Search-ad report amounts are in millionths of the account currency.
+MICROS = 1_000_000
+
+SEARCH_REPORT_KEY = ["campaign_id", "date", "hour", "network"]
+
+
+def search_campaign_hourly(report: DataFrame) -> DataFrame:
+    """Search-ad campaign metrics per campaign, day and hour, summed over networks.
+
+    ``report`` rows (campaign_id, campaign_name, date, hour, network,
+    cost_micros, clicks, impressions, conversions, conversions_value,
+    extracted_at) are extracted repeatedly; the newest extract of each
+    campaign, day, hour and network counts. Cost is converted from micros;
+    CTR (percent), CPC and ROAS are 0 when their denominator is not positive.
+    The dedup window keeps one row per key before the shuffle of the sum, and
+    the sum is a partial aggregate, so a campaign running every hour costs at
+    most one row per key and task.
+    """
+    latest = latest_by_key(report, SEARCH_REPORT_KEY, ["extracted_at", "cost_micros", "clicks", "impressions"])
+    hourly = latest.groupBy("campaign_id", "date", "hour").agg(
+        F.max_by("campaign_name", "extracted_at").alias("campaign_name"),
+        F.count(F.lit(1)).cast("int").alias("networks"),
+        (F.sum("cost_micros") / F.lit(MICROS)).cast("decimal(20,4)").alias("cost"),
+        F.sum("clicks").cast("bigint").alias("clicks"),
+        F.sum("impressions").cast("bigint").alias("impressions"),
+        F.sum("conversions").cast("double").alias("conversions"),
+        F.sum("conversions_value").cast("double").alias("conversions_value"))
+    return hourly.select(
+        surrogate_key("campaign_id", F.date_format("date", "yyyy-MM-dd"), "hour").alias("campaign_hour_key"),
+        "campaign_id", "campaign_name", "date", "hour", "networks", "cost", "clicks", "impressions",
+        "conversions", "conversions_value",
+        _guarded(F.col("clicks"), F.col("impressions"), 100.0).alias("ctr"),
+        _guarded(F.col("cost"), F.col("clicks")).alias("cpc"),
+        _guarded(F.col("conversions_value"), F.col("cost")).alias("roas"))
+
+
 # Jobs reading a folder of raw tables.
 
 def build_ad_entities(spark: SparkSession, tables: str) -> DataFrame:
