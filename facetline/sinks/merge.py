@@ -55,6 +55,16 @@ def delete_insert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
     return kept.unionByName(batch, allowMissingColumns=True)
 
 
+def replace_table(target: DataFrame | None, df: DataFrame, full_refresh: bool = False) -> DataFrame:
+    """All rows of ``df`` in place of the target's. New columns are added;
+    columns the target has and ``df`` lacks stay, as NULL. A full refresh
+    takes ``df``'s schema as it is."""
+    if target is None or full_refresh:
+        return df
+    kept = [f for f in target.schema.fields if f.name not in df.columns]
+    return df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in kept])
+
+
 def daily_snapshot(history: DataFrame | None, current: DataFrame, keys: Sequence[str],
                    order: Sequence[Column], day_col: str = "snapshot_date") -> DataFrame:
     """Upsert current rows into the history on ``keys + day``; rows of other
