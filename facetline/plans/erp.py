@@ -90,7 +90,12 @@ def erp_payment_entries(erp_orders: DataFrame) -> DataFrame:
 def sales_teams(erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
     """Team rows of current ERP orders that name a person, with the order's
     summed percentage over those rows."""
-    o = current_erp_orders(erp_orders, deleted_docs)
+    return team_rows(current_erp_orders(erp_orders, deleted_docs))
+
+
+def team_rows(o: DataFrame) -> DataFrame:
+    """Team rows of the given ERP orders that name a person, with the order's
+    summed percentage over those rows."""
     kept = F.filter(F.coalesce(F.col("sales_team"), F.array()),
                     lambda t: t["sales_person"].isNotNull() & (F.trim(t["sales_person"]) != ""))
     pcts = F.filter(F.transform(kept, lambda t: t["allocated_percentage"]), lambda p: p.isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from facetline.functions.text import safe_ratio
 from facetline.operators.dedup import top_k_with_ties
 from facetline.plans.erp import parse_payment_refs
-from facetline.plans.sales import receivable_lines
+from facetline.plans.sales import receivable_lines, sources
 from facetline.plans.staging import current_erp_orders, current_journal_docs, current_stock
 from facetline.settings import DEPOSIT_SHARE
 from facetline.sources.tables import RawTables
@@ -320,4 +320,4 @@ def pending_order_readiness(receivable_lines: DataFrame, stock_levels: DataFrame
 def build_pending_order_readiness(spark: SparkSession, tables: str) -> DataFrame:
     """Receivable orders with their readiness to hand over."""
     t = RawTables(spark, tables)
-    return pending_order_readiness(receivable_lines(t.shop_orders, t.erp_orders, t.deleted_docs), t.stock_levels)
+    return pending_order_readiness(receivable_lines(sources(spark, tables, stage=True)), t.stock_levels)

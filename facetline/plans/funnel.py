@@ -15,7 +15,7 @@ from facetline.functions.text import band
 from facetline.functions.timefn import local_date
 from facetline.operators.joins import first_on_or_after
 from facetline.plans.crm import exclude_accounts
-from facetline.plans.sales import sales_orders_wide, unified_orders_wide
+from facetline.plans.sales import order_sources, sales_orders_wide, unified_orders_wide
 from facetline.plans.staging import current_erp_orders, current_leads
 from facetline.sources.tables import RawTables
 
@@ -126,7 +126,7 @@ def recently_fulfilled_leads(leads: DataFrame, erp_orders: DataFrame, deleted_do
 # Jobs reading a folder of raw tables.
 
 def _valid_orders(t: RawTables) -> DataFrame:
-    return sales_orders_wide(unified_orders_wide(t.shop_orders, t.erp_orders, t.deleted_docs))
+    return sales_orders_wide(unified_orders_wide(order_sources(t.shop_orders, t.erp_orders, t.deleted_docs)))
 
 
 def build_lead_order_funnel(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,6 +9,7 @@ so a very large split group (or walk-in customer) does not land in one task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,9 +20,10 @@ from facetline.functions.masking import mask_email, mask_phone
 from facetline.functions.text import band, colon_key
 from facetline.functions.timefn import completed_years, local_date
 from facetline.operators.quality import check_accepted_values, check_not_null, check_relationship, check_unique
-from facetline.plans.erp import erp_items, monthly_targets, sales_persons, sales_teams
+from facetline.plans.erp import erp_items, monthly_targets, sales_persons, team_rows
 from facetline.plans.staging import current_erp_orders, current_products, current_shop_orders
 from facetline.plans.storefront import order_lines, storefront_customers
+from facetline.session import stage_table
 from facetline.settings import (
     AGE_BAND_EDGES, AGE_BAND_LABELS, COMPENSATION_TAG, EXCLUDED_CHANNEL_MARK, EXCLUDED_CHANNELS,
     MIN_SALE_TOTAL, ORDER_BAND_EDGES, ORDER_BAND_LABELS, UNKNOWN_LABEL,
@@ -44,13 +46,39 @@ def _matched_erp(erp: DataFrame) -> DataFrame:
     return claimed.unionByName(unclaimed)
 
 
+@dataclass(frozen=True)
+class OrderSources:
+    """The shared base of the sales marts: current storefront orders
+    (``shop``) and current ERP orders with their storefront match (``erp``).
+
+    Build it once per job with :func:`order_sources`. A job whose plan reads
+    the base in several branches (orders, lines, teams, serials) stages it,
+    so the raw versions are deduplicated and matched once, not per branch.
+    """
+    shop: DataFrame
+    erp: DataFrame
+
+    def staged(self) -> "OrderSources":
+        return OrderSources(stage_table(self.shop, "current-shop-orders"),
+                            stage_table(self.erp, "current-erp-orders"))
+
+
+def order_sources(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame,
+                  stage: bool = False) -> OrderSources:
+    """Current storefront and ERP orders from the raw landed versions."""
+    src = OrderSources(current_shop_orders(shop_orders),
+                       _matched_erp(current_erp_orders(erp_orders, deleted_docs)))
+    return src.staged() if stage else src
+
+
 def unified_order_frame(shop: DataFrame, erp: DataFrame) -> DataFrame:
-    """Full outer join of current storefront orders and current ERP orders on
-    the matched storefront id, keeping both sides' fields (``s_*`` and ``e_*``)."""
+    """Full outer join of current storefront orders and matched current ERP
+    orders (see :func:`order_sources`) on the storefront id, keeping both
+    sides' fields (``s_*`` and ``e_*``)."""
     s = shop.select(*[F.col(c).alias("s_" + c) for c in
                       ("id", "order_number", "source_name", "total_price", "cancelled_status",
                        "confirmed_status", "tags", "created_at", "customer")])
-    e = _matched_erp(erp).select(*[F.col(c).alias("e_" + c) for c in
+    e = erp.select(*[F.col(c).alias("e_" + c) for c in
                                    ("name", "order_number", "customer", "split_order_group", "total_amount",
                                     "net_total", "paid_amount", "total_qty", "financial_status", "creation",
                                     "match_id", "real_order_date", "primary_sales_person")])
@@ -78,20 +106,19 @@ UNIFIED_ORDER_COLUMNS = ["order_id", "erp_order_id", "haravan_order_id", "order_
                          "confirmed_status", "tags", "created_at"]
 
 
-def unified_orders_wide(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
-    return unified_order_frame(current_shop_orders(shop_orders), current_erp_orders(erp_orders, deleted_docs))
+def unified_orders_wide(src: OrderSources) -> DataFrame:
+    return unified_order_frame(src.shop, src.erp)
 
 
 def unified_orders(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
     """One row per order across storefront and ERP."""
-    return unified_orders_wide(shop_orders, erp_orders, deleted_docs).select(*UNIFIED_ORDER_COLUMNS)
+    return unified_orders_wide(order_sources(shop_orders, erp_orders, deleted_docs)).select(*UNIFIED_ORDER_COLUMNS)
 
 
-def unified_items_wide(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
+def unified_items_wide(src: OrderSources) -> DataFrame:
     """Storefront lines (positioned by line id) full-joined to ERP items (by
     ``idx``) of the matched order. Keeps source fields for flags downstream."""
-    shop = current_shop_orders(shop_orders)
-    erp = _matched_erp(current_erp_orders(erp_orders, deleted_docs))
+    shop, erp = src.shop, src.erp
     matches = erp.filter(F.col("match_id").isNotNull()).select(
         F.col("match_id").alias("m_shop_id"), F.col("name").alias("m_erp_name"))
     sl = order_lines(shop).join(matches, F.col("order_id") == F.col("m_shop_id"), "left").select(
@@ -133,7 +160,7 @@ UNIFIED_ITEM_COLUMNS = ["order_item_id", "order_id", "line_index", "variant_id",
 
 def unified_order_items(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
     """One row per order line across storefront and ERP."""
-    return unified_items_wide(shop_orders, erp_orders, deleted_docs).select(*UNIFIED_ITEM_COLUMNS)
+    return unified_items_wide(order_sources(shop_orders, erp_orders, deleted_docs)).select(*UNIFIED_ITEM_COLUMNS)
 
 
 def is_valid_sale(df: DataFrame) -> F.Column:
@@ -167,16 +194,15 @@ def sales_orders_wide(unified: DataFrame) -> DataFrame:
     return valid.withColumn("price_range", band("group_total", edges, ORDER_BAND_LABELS, upper_inclusive=False))
 
 
-def sales_orders(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
+def sales_orders(src: OrderSources) -> DataFrame:
     """Valid sales orders with local date and price band on the split-group total."""
-    return sales_orders_wide(unified_orders_wide(shop_orders, erp_orders, deleted_docs)).select(*SALES_ORDER_COLUMNS)
+    return sales_orders_wide(unified_orders_wide(src)).select(*SALES_ORDER_COLUMNS)
 
 
-def sales_order_items(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame,
-                      shop_products: DataFrame) -> DataFrame:
+def sales_order_items(src: OrderSources, shop_products: DataFrame) -> DataFrame:
     """Lines of valid orders with catalog and identifier flags."""
-    valid = sales_orders(shop_orders, erp_orders, deleted_docs).select("order_id")
-    items = unified_items_wide(shop_orders, erp_orders, deleted_docs).join(valid, "order_id", "left_semi")
+    valid = sales_orders(src).select("order_id")
+    items = unified_items_wide(src).join(valid, "order_id", "left_semi")
     catalog = (shop_products.select(F.explode("variants.id").alias("_vid")).filter(F.col("_vid").isNotNull())
                .distinct())
     items = items.join(catalog, items["variant_id"] == catalog["_vid"], "left")
@@ -192,11 +218,10 @@ ATTRIBUTION_COLUMNS = ["attribution_key", "order_id", "sales_person", "order_dat
                        "allocated_gross", "allocated_net", "allocated_qty", "is_anomaly"]
 
 
-def sales_attributions(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
+def sales_attributions(src: OrderSources) -> DataFrame:
     """Valid orders split over their sales-team members by percentage."""
-    wide = sales_orders_wide(unified_orders_wide(shop_orders, erp_orders, deleted_docs)).filter(
-        F.col("erp_order_id").isNotNull())
-    teams = sales_teams(erp_orders, deleted_docs)
+    wide = sales_orders_wide(unified_orders_wide(src)).filter(F.col("erp_order_id").isNotNull())
+    teams = team_rows(src.erp)
     j = wide.join(teams, "erp_order_id")
     pct = F.coalesce(F.col("allocated_percentage"), F.lit(100).cast("decimal(9,4)"))
     share = lambda c: (F.col(c) * pct * F.lit(PERCENT)).cast("decimal(20,4)")
@@ -261,11 +286,12 @@ def age_group(birth, as_of) -> F.Column:
         .otherwise(band(years, AGE_BAND_EDGES, AGE_BAND_LABELS, upper_inclusive=True))
 
 
-def customer_value(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame, as_of) -> DataFrame:
+def customer_value(src: OrderSources, shop_orders: DataFrame, as_of) -> DataFrame:
     """Per customer: masked profile, age group, order count, value and dates.
 
-    Counts valid orders and every unified order not numbered ``ORDER...``."""
-    unified = unified_orders_wide(shop_orders, erp_orders, deleted_docs)
+    Counts valid orders and every unified order not numbered ``ORDER...``;
+    profiles come from the raw storefront orders."""
+    unified = unified_orders_wide(src)
     valid = sales_orders_wide(unified).select("customer_id", "order_id", "total_price", "created_at")
     other = unified.filter(F.col("order_number").isNotNull() & ~F.col("order_number").startswith("ORDER")) \
         .select("customer_id", "order_id", "total_price", "created_at")
@@ -322,8 +348,8 @@ SALES_ALL_METRICS_COLUMNS = [
 ]
 
 
-def sales_all_metrics(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame,
-                      staff: DataFrame, shop_products: DataFrame, as_of) -> DataFrame:
+def sales_all_metrics(src: OrderSources, shop_orders: DataFrame, staff: DataFrame, shop_products: DataFrame,
+                      as_of) -> DataFrame:
     """KPI day x order x line x person, with allocated additive measures.
 
     Starts from the daily KPI rows, so a day with a target and no sale keeps
@@ -336,8 +362,7 @@ def sales_all_metrics(shop_orders: DataFrame, erp_orders: DataFrame, deleted_doc
     Customer and product attributes are joined at order and line grain before
     the fan-out, so the widest frame is shuffled only for the KPI join.
     """
-    unified = unified_orders_wide(shop_orders, erp_orders, deleted_docs)
-    orders = sales_orders_wide(unified)
+    orders = sales_orders_wide(unified_orders_wide(src))
     profiles = storefront_customers(shop_orders).select(
         F.col("customer_id").cast("string").alias("customer_id"),
         age_group(F.col("birthday"), as_of).alias("customer_age_group"),
@@ -349,8 +374,7 @@ def sales_all_metrics(shop_orders: DataFrame, erp_orders: DataFrame, deleted_doc
 
     products = current_products(shop_products).select(
         F.col("id").alias("product_id"), F.col("title").alias("product_name"))
-    items = unified_items_wide(shop_orders, erp_orders, deleted_docs).join(
-        orders.select("order_id"), "order_id", "left_semi")
+    items = unified_items_wide(src).join(orders.select("order_id"), "order_id", "left_semi")
     s_type = F.col("s_type")
     product_type = F.when((F.lower(s_type) == VIRTUAL_TYPE) & (F.col("gross_amount") > 0),
                           F.coalesce(F.col("e_type"), s_type)).otherwise(F.coalesce(s_type, F.col("e_type")))
@@ -360,7 +384,7 @@ def sales_all_metrics(shop_orders: DataFrame, erp_orders: DataFrame, deleted_doc
                          F.col("gross_amount").alias("product_total_price"))
     items = items.join(products, "product_id", "left")
 
-    teams = sales_teams(erp_orders, deleted_docs).select(
+    teams = team_rows(src.erp).select(
         "erp_order_id", "order_sales_team_id", F.col("sales_person").alias("attributed_person"),
         "allocated_percentage", "allocated_amount")
 
@@ -380,7 +404,7 @@ def sales_all_metrics(shop_orders: DataFrame, erp_orders: DataFrame, deleted_doc
         .alias("allocated_product_total_price"),
         metric_price_band("total_price").alias("total_price_range"))
 
-    attributions = sales_attributions(shop_orders, erp_orders, deleted_docs)
+    attributions = sales_attributions(src)
     kpi = sales_kpi_daily(attributions, monthly_targets(staff), as_of).select("sales_person", "date", "daily_target")
     j = kpi.join(sales, (kpi["date"] == sales["order_date"]) & (kpi["sales_person"] == sales["attributed_person"]),
                  "left")
@@ -403,11 +427,11 @@ def sales_all_metrics(shop_orders: DataFrame, erp_orders: DataFrame, deleted_doc
     return j.select(*SALES_ALL_METRICS_COLUMNS)
 
 
-def receivable_lines(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
+def receivable_lines(src: OrderSources) -> DataFrame:
     """Non-gift lines of uncancelled, not fully paid orders of at least the
     minimum total, outside excluded channels, with the order's debt and the
     ERP item's type, serials and the order's fulfilment status."""
-    u = unified_orders_wide(shop_orders, erp_orders, deleted_docs)
+    u = unified_orders_wide(src)
     channel = F.col("sales_channel")
     orders = u.filter(F.col("erp_order_id").isNotNull() & (F.col("cancelled_status") == "uncancelled")
                       & (F.col("total_price") >= MIN_SALE_TOTAL)
@@ -415,21 +439,19 @@ def receivable_lines(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs
                       & ~channel.isin(*EXCLUDED_CHANNELS) & ~channel.contains(EXCLUDED_CHANNEL_MARK)
                       ).select("order_id", (F.col("e_total_amount") - F.col("e_paid_amount"))
                                .cast("decimal(20,4)").alias("debt"))
-    items = unified_items_wide(shop_orders, erp_orders, deleted_docs).filter(
-        ~F.col("e_type").eqNullSafe("gift"))
-    serials = erp_items(current_erp_orders(erp_orders, deleted_docs)).select(
-        F.col("item_id").alias("e_item_id"), "serial_numbers")
-    status = current_erp_orders(erp_orders, deleted_docs).select(
+    items = unified_items_wide(src).filter(~F.col("e_type").eqNullSafe("gift"))
+    serials = erp_items(src.erp).select(F.col("item_id").alias("e_item_id"), "serial_numbers")
+    status = src.erp.select(
         F.col("name").alias("order_id"), "fulfillment_status")
     return (items.join(orders, "order_id").join(serials, "e_item_id", "left").join(status, "order_id", "left")
             .select("order_item_id", "order_id", "net_amount", "debt", "variant_id",
                     F.col("e_type").alias("item_type"), "serial_numbers", "fulfillment_status"))
 
 
-def receivable_items(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
+def receivable_items(src: OrderSources) -> DataFrame:
     """Non-gift lines of uncancelled, not fully paid orders of at least the
     minimum total, outside excluded channels, with the order's debt."""
-    return receivable_lines(shop_orders, erp_orders, deleted_docs).select(
+    return receivable_lines(src).select(
         "order_item_id", "order_id", "net_amount", "debt")
 
 
@@ -441,65 +463,64 @@ def quality_checks_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
             .unionByName(check_relationship(items, "order_id", orders, "order_id", "relationship_items_orders")))
 
 
-# Jobs reading a folder of raw tables.
+# Jobs reading a folder of raw tables. Jobs whose plan reads the order base
+# in more than one branch stage it once (see OrderSources).
 
-def _t(spark, tables):
+def sources(spark: SparkSession, tables: str, stage: bool = False) -> OrderSources:
+    """The order base of the raw tables in ``tables``."""
     t = RawTables(spark, tables)
-    return t.shop_orders, t.erp_orders, t.deleted_docs
+    return order_sources(t.shop_orders, t.erp_orders, t.deleted_docs, stage=stage)
 
 
 def build_unified_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Orders reconciled across storefront and ERP."""
-    return unified_orders(*_t(spark, tables))
+    return unified_orders_wide(sources(spark, tables)).select(*UNIFIED_ORDER_COLUMNS)
 
 
 def build_unified_order_items(spark: SparkSession, tables: str) -> DataFrame:
     """Order lines reconciled across storefront and ERP."""
-    return unified_order_items(*_t(spark, tables))
+    return unified_items_wide(sources(spark, tables)).select(*UNIFIED_ITEM_COLUMNS)
 
 
 def build_sales_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Valid sales orders mart."""
-    return sales_orders(*_t(spark, tables))
+    return sales_orders(sources(spark, tables))
 
 
 def build_sales_order_items(spark: SparkSession, tables: str) -> DataFrame:
     """Lines of valid sales orders with data flags."""
-    t = RawTables(spark, tables)
-    return sales_order_items(t.shop_orders, t.erp_orders, t.deleted_docs, t.shop_products)
+    return sales_order_items(sources(spark, tables, stage=True), RawTables(spark, tables).shop_products)
 
 
 def build_sales_attributions(spark: SparkSession, tables: str) -> DataFrame:
     """Order amounts attributed to sales-team members."""
-    return sales_attributions(*_t(spark, tables))
+    return sales_attributions(sources(spark, tables, stage=True))
 
 
 def build_sales_kpi_daily(spark: SparkSession, tables: str, as_of: str = "2024-12-31") -> DataFrame:
     """Daily sales KPI per person against monthly targets."""
-    t = RawTables(spark, tables)
-    attributions = sales_attributions(t.shop_orders, t.erp_orders, t.deleted_docs)
-    return sales_kpi_daily(attributions, monthly_targets(t.staff), as_of)
+    attributions = sales_attributions(sources(spark, tables, stage=True))
+    return sales_kpi_daily(attributions, monthly_targets(RawTables(spark, tables).staff), as_of)
 
 
 def build_customer_value(spark: SparkSession, tables: str, as_of: str = "2024-12-31") -> DataFrame:
     """Customer value dimension."""
-    return customer_value(*_t(spark, tables), as_of)
+    return customer_value(sources(spark, tables, stage=True), RawTables(spark, tables).shop_orders, as_of)
 
 
 def build_receivable_items(spark: SparkSession, tables: str) -> DataFrame:
     """Lines of orders with money still owed."""
-    return receivable_items(*_t(spark, tables))
+    return receivable_items(sources(spark, tables, stage=True))
 
 
 def build_quality_checks_sales(spark: SparkSession, tables: str) -> DataFrame:
     """Data-quality violations of the sales marts."""
     t = RawTables(spark, tables)
-    orders = sales_orders(t.shop_orders, t.erp_orders, t.deleted_docs)
-    items = sales_order_items(t.shop_orders, t.erp_orders, t.deleted_docs, t.shop_products)
-    return quality_checks_sales(orders, items)
+    src = sources(spark, tables, stage=True)
+    return quality_checks_sales(sales_orders(src), sales_order_items(src, t.shop_products))
 
 
 def build_sales_all_metrics(spark: SparkSession, tables: str, as_of: str = "2024-12-31") -> DataFrame:
     """Wide sales table at KPI day x order x line x person grain."""
     t = RawTables(spark, tables)
-    return sales_all_metrics(t.shop_orders, t.erp_orders, t.deleted_docs, t.staff, t.shop_products, as_of)
+    return sales_all_metrics(sources(spark, tables, stage=True), t.shop_orders, t.staff, t.shop_products, as_of)

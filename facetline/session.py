@@ -56,3 +56,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for intermediate tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint
+    folder and return the table read back.
+
+    Used for a base that several branches of one plan consume: each branch
+    then scans only the columns it needs from the written files instead of
+    recomputing the base (its scans, shuffles and windows), and a lost
+    executor re-reads files rather than replaying the lineage.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
