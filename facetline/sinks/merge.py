@@ -9,10 +9,11 @@ a path being read is never overwritten.
 from __future__ import annotations
 
 import json
-import os
+import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -75,9 +76,12 @@ def daily_snapshot(history: DataFrame | None, current: DataFrame, keys: Sequence
 class TableStore:
     """Versioned Parquet tables under one root folder.
 
-    ``write`` stores a new version and then points ``_CURRENT`` at it; ``read``
-    follows the pointer. Cursors and other small job state live in
-    ``_state.json`` files beside the versions.
+    ``write`` stores a new version folder and then appends its name to the
+    table's commit log; ``read`` follows the newest logged version. Cursors
+    and other small job state are an append-only log of JSON snapshots beside
+    the versions. Every file is written by Spark's own commit protocol, so the
+    root may be any file system the cluster reads (HDFS, object stores): a
+    failed write leaves no log entry and readers keep the previous version.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -87,15 +91,21 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _pointer(self, name: str) -> str:
-        return f"{self._table_dir(name)}/_CURRENT"
+    def _newest(self, log: str, schema: str):
+        try:
+            entries = self.spark.read.schema(schema).json(log)
+        except AnalysisException:
+            return None  # nothing committed yet
+        rows = entries.orderBy(F.col("seq").desc()).limit(1).collect()
+        return rows[0] if rows else None
+
+    def _append(self, log: str, value: str, field: str) -> None:
+        entry = self.spark.createDataFrame([(time.time_ns(), value)], f"seq long, {field} string")
+        entry.coalesce(1).write.mode("append").json(log)
 
     def current_version(self, name: str) -> str | None:
-        path = self._pointer(name)
-        if not os.path.exists(path):
-            return None
-        with open(path, encoding="utf-8") as fh:
-            return fh.read().strip() or None
+        row = self._newest(f"{self._table_dir(name)}/_versions", "seq long, version string")
+        return None if row is None else row["version"]
 
     def read(self, name: str) -> DataFrame | None:
         version = self.current_version(name)
@@ -109,24 +119,12 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self._table_dir(name)}/{version}")
-        os.makedirs(self._table_dir(name), exist_ok=True)
-        tmp = f"{self._pointer(name)}.{uuid.uuid4().hex}"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(version)
-        os.replace(tmp, self._pointer(name))
+        self._append(f"{self._table_dir(name)}/_versions", version, "version")
         return version
 
     def read_state(self, name: str) -> dict:
-        path = f"{self._table_dir(name)}/_state.json"
-        if not os.path.exists(path):
-            return {}
-        with open(path, encoding="utf-8") as fh:
-            return json.load(fh)
+        row = self._newest(f"{self._table_dir(name)}/_state", "seq long, state string")
+        return {} if row is None else json.loads(row["state"])
 
     def write_state(self, name: str, state: dict) -> None:
-        os.makedirs(self._table_dir(name), exist_ok=True)
-        path = f"{self._table_dir(name)}/_state.json"
-        tmp = f"{path}.{uuid.uuid4().hex}"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            json.dump(state, fh, default=str)
-        os.replace(tmp, path)
+        self._append(f"{self._table_dir(name)}/_state", json.dumps(state, default=str), "state")
