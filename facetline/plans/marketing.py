@@ -88,6 +88,26 @@ AD_PERFORMANCE_COLUMNS = ["ad_id", "date", "campaign_id", "spend", "clicks", "im
                           "ctr", "cpc", "cost_per_lead", "cost_per_conversation"]
 
 
+CAMPAIGN_DAILY_COLUMNS = ["campaign_id", "date", "campaign_name", "ads", "spend", "clicks", "impressions",
+                          *ACTION_COLUMNS, "ctr", "cpc"]
+
+
+def social_campaign_daily(performance: DataFrame) -> DataFrame:
+    """Campaign x day totals of the newest ad-day extracts, with CTR (percent)
+    and CPC as ratios of the day's sums (0 when the divisor is 0).
+
+    The aggregation combines partial sums on every map task, so a campaign
+    running many ads every day never gathers its rows in one task.
+    """
+    g = performance.groupBy("campaign_id", "date").agg(
+        F.max("campaign_name").alias("campaign_name"), F.count(F.lit(1)).cast("bigint").alias("ads"),
+        F.sum("spend").cast("decimal(20,4)").alias("spend"), F.sum("clicks").alias("clicks"),
+        F.sum("impressions").alias("impressions"), *[F.sum(c).alias(c) for c in ACTION_COLUMNS])
+    return g.select(*CAMPAIGN_DAILY_COLUMNS[:-2],
+                    _guarded(F.col("clicks"), F.col("impressions"), 100.0).alias("ctr"),
+                    _guarded(F.col("spend"), F.col("clicks")).alias("cpc"))
+
+
 def _label(code: F.Column, labels: dict[str, str]) -> F.Column:
     mapping = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
     return F.coalesce(F.element_at(mapping, F.upper(code)), F.lit(UNKNOWN_LABEL))
@@ -224,6 +244,11 @@ def build_marketing_daily_grid(spark: SparkSession, tables: str, start: str = "2
     return marketing_daily_grid(ad_performance_daily(RawTables(spark, tables).ad_insights), start, end)
 
 
+def build_social_campaign_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily social-ads campaign totals from the ad extracts."""
+    return social_campaign_daily(ad_performance_daily(RawTables(spark, tables).ad_insights))
+
+
 def build_omnichannel_daily(spark: SparkSession, tables: str, as_of: str = "2024-12-31") -> DataFrame:
     """Zero-filled platform x day grid; the social-ads extracts feed Facebook.
 
