@@ -464,7 +464,8 @@ def quality_checks_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 # Jobs reading a folder of raw tables. Jobs whose plan reads the order base
-# in more than one branch stage it once (see OrderSources).
+# in three or more branches stage it once (see OrderSources); with two, the
+# write would cost about as much as the recomputation it saves.
 
 def sources(spark: SparkSession, tables: str, stage: bool = False) -> OrderSources:
     """The order base of the raw tables in ``tables``."""
@@ -494,12 +495,12 @@ def build_sales_order_items(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_sales_attributions(spark: SparkSession, tables: str) -> DataFrame:
     """Order amounts attributed to sales-team members."""
-    return sales_attributions(sources(spark, tables, stage=True))
+    return sales_attributions(sources(spark, tables))
 
 
 def build_sales_kpi_daily(spark: SparkSession, tables: str, as_of: str = "2024-12-31") -> DataFrame:
     """Daily sales KPI per person against monthly targets."""
-    attributions = sales_attributions(sources(spark, tables, stage=True))
+    attributions = sales_attributions(sources(spark, tables))
     return sales_kpi_daily(attributions, monthly_targets(RawTables(spark, tables).staff), as_of)
 
 
