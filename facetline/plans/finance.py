@@ -13,6 +13,7 @@ from facetline.operators.dedup import top_k_with_ties
 from facetline.plans.erp import parse_payment_refs
 from facetline.plans.sales import receivable_lines, sources
 from facetline.plans.staging import current_erp_orders, current_journal_docs, current_stock
+from facetline.session import stage_table
 from facetline.settings import DEPOSIT_SHARE
 from facetline.sources.tables import RawTables
 
@@ -24,8 +25,16 @@ def _group_key() -> F.Column:
     return F.coalesce(F.col("split_order_group"), F.concat(F.lit("\u0000"), F.col("name")))
 
 
-def order_payments_wide(erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
-    o = current_erp_orders(erp_orders, deleted_docs).withColumn("_grp", _group_key())
+def order_payments_wide(erp_orders: DataFrame, deleted_docs: DataFrame, stage: bool = False) -> DataFrame:
+    """Current ERP orders x payment references with group totals and the
+    deposit test. The plan reads the current orders four times (group totals,
+    references, and both again for the deposit test); ``stage`` writes their
+    five needed columns once instead of deduplicating the raw versions four times."""
+    o = current_erp_orders(erp_orders, deleted_docs).select(
+        "name", "split_order_group", "real_order_date", "total_amount", "payment_entry_references")
+    if stage:
+        o = stage_table(o, "erp-order-payments")
+    o = o.withColumn("_grp", _group_key())
     totals = o.groupBy("_grp").agg(F.sum("total_amount").cast("decimal(20,4)").alias("group_total"))
     refs = F.coalesce(parse_payment_refs(F.col("payment_entry_references")), F.array())
     rows = o.select("name", "split_order_group", "_grp", "real_order_date", F.explode_outer(refs).alias("r"))
@@ -44,9 +53,9 @@ ORDER_PAYMENT_COLUMNS = ["erp_order_id", "reference_name", "split_order_group",
                          "counts_as_paid", "deposit_status"]
 
 
-def order_payments(erp_orders: DataFrame, deleted_docs: DataFrame) -> DataFrame:
+def order_payments(erp_orders: DataFrame, deleted_docs: DataFrame, stage: bool = False) -> DataFrame:
     """Order x payment reference with group totals and the deposit test."""
-    return order_payments_wide(erp_orders, deleted_docs).select(
+    return order_payments_wide(erp_orders, deleted_docs, stage).select(
         F.col("name").alias("erp_order_id"), F.col("r.reference_name").alias("reference_name"),
         "split_order_group", "group_total", F.col("r.paid_amount").alias("paid_amount"),
         "counts_as_paid", "deposit_status")
@@ -129,13 +138,13 @@ def supplier_concentration(journal_docs: DataFrame, top: int = 3) -> DataFrame:
 def build_order_payments(spark: SparkSession, tables: str) -> DataFrame:
     """Order payments with deposit status."""
     t = RawTables(spark, tables)
-    return order_payments(t.erp_orders, t.deleted_docs)
+    return order_payments(t.erp_orders, t.deleted_docs, stage=True)
 
 
 def build_payment_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Payments summed per split-order group."""
     t = RawTables(spark, tables)
-    return payment_groups(order_payments(t.erp_orders, t.deleted_docs))
+    return payment_groups(order_payments(t.erp_orders, t.deleted_docs, stage=True))
 
 
 def build_payment_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
