@@ -53,7 +53,7 @@ class FrequencyTable:
         return np.repeat(np.arange(len(self.symbols), dtype=np.int32), self.frequencies.astype(np.int64))
 
 
-def encode_block(ids: np.ndarray, table: FrequencyTable, places: np.ndarray, lanes: int = 1024, every: int = 256) -> bytes:
+def encode_block(ids: np.ndarray, table: FrequencyTable, places: np.ndarray, lanes: int = 2048, every: int = 256) -> bytes:
     """One self-contained block; ``every`` is the number of steps between checkpoints."""
     lanes = max(1, min(lanes, len(ids) // 64))
     steps = -(-len(ids) // lanes)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetline.llm import arrays
-from facetline.llm.tokens import TextEncoder, tokenizer_bytes
+from facetline.llm.tokens import ENCODED_BYTES, text_encoder, tokenizer_bytes
 from facetline.session import stage_table
 
 CAPACITY = 2048
@@ -118,7 +118,7 @@ def encode_pieces(documents: DataFrame, tokenizer: bytes, end_id: int, capacity:
               + ", ids array<int>" * with_ids)
 
     def begin():
-        encoder, seen, task = TextEncoder(tokenizer), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+        encoder, seen, task = text_encoder(tokenizer), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             ids, counts = encoder.encode(batch.column(1))
@@ -140,7 +140,7 @@ def encode_pieces(documents: DataFrame, tokenizer: bytes, end_id: int, capacity:
             return pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in schema.split(", ")])
         return apply
 
-    return arrays.map_texts(documents, begin, schema)
+    return arrays.map_texts(documents, begin, schema, limit=ENCODED_BYTES)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: int = 0, capacity: int = CAPACITY,

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from facetline.llm import arrays
 from facetline.llm.ans import FrequencyTable, decode_block, encode_block
-from facetline.llm.tokens import TextEncoder, id_type, tokenizer_bytes
+from facetline.llm.tokens import ENCODED_BYTES, id_type, text_encoder, tokenizer_bytes
 from facetline.session import stage_table
 
 BLOCK_IDS = 1 << 20
@@ -34,7 +34,7 @@ BLOCKS = ("part long, first_id long, block long, n_ids long, doc_ids array<long>
 def encode_documents(documents: DataFrame, tokenizer: bytes, end_id: int, kind: str) -> DataFrame:
     """Each document's ids, with the end id, as integers of numpy's type ``kind``; and the task's number."""
     def begin():
-        encoder, task = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, task = text_encoder(tokenizer), TaskContext.get().partitionId()
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             ids, counts = encoder.encode(batch.column(1))
@@ -44,7 +44,7 @@ def encode_documents(documents: DataFrame, tokenizer: bytes, end_id: int, kind:
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), task)), batch.column(0), data], ["part", "doc_id", "ids"])
         return apply
 
-    return arrays.map_texts(documents, begin, "part long, doc_id long, ids binary")
+    return arrays.map_texts(documents, begin, "part long, doc_id long, ids binary", limit=ENCODED_BYTES)
 
 
 def count_ids(encoded: DataFrame, kind: str) -> FrequencyTable:

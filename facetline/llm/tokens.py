@@ -20,6 +20,8 @@ from facetline.llm.arrays import as_array, ragged, text_bytes
 WHITE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}][\s\x0b\x1c-\x1f\x{85}\p{Z}]|\x00"
 LETTERS = r"^[ \n]?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 CLOSING = ".,;:!?*#$%&|)]"
+# Text encoded at once: more of it repeats more words, but takes more memory.
+ENCODED_BYTES = 8_000_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -44,6 +46,17 @@ def id_type(definition: bytes, end_id: int = 0) -> str:
     return "<u2" if max(size, end_id + 1) <= 1 << 16 else "<u4"
 
 
+ENCODERS: dict[bytes, TextEncoder] = {}
+
+
+def text_encoder(definition: bytes) -> TextEncoder:
+    """The process's encoder for a tokenizer; its cache serves all tasks that run there."""
+    if definition not in ENCODERS:
+        ENCODERS.clear()
+        ENCODERS[definition] = TextEncoder(definition)
+    return ENCODERS[definition]
+
+
 class TextEncoder:
     """Encodes batches of texts; equals the tokenizer's own ids of each whole text.
 
@@ -51,7 +64,7 @@ class TextEncoder:
     saves time: beyond it the cache starts afresh.
     """
 
-    def __init__(self, definition: bytes, cache_words: int = 800_000):
+    def __init__(self, definition: bytes, cache_words: int = 1_200_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -67,14 +80,15 @@ class TextEncoder:
         """The ids of the parts, one after another, and each part's number of ids."""
         coded = parts.dictionary_encode()
         texts, known = coded.dictionary.to_pylist(), self.known
-        new = [p for p in texts if p not in known]
+        found = list(map(known.get, texts))
+        new = [n for n, ids in enumerate(found) if ids is None]
         if len(known) + len(new) > self.cache_words:
             known.clear()
-            new = texts
         for at in range(0, len(new), 20_000):
-            some = new[at:at + 20_000]
-            known.update(zip(some, self._encode(some)))
-        found = [known[p] for p in texts]
+            places = new[at:at + 20_000]
+            words = [texts[n] for n in places]
+            for n, word, ids in zip(places, words, self._encode(words)):
+                found[n] = known[word] = ids
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         which = coded.indices.to_numpy()
         return np.frombuffer(b"".join(found), np.uint32)[ragged((np.cumsum(sizes) - sizes)[which], sizes[which])], sizes[which]
