@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-SCALE_BITS = 20
+SCALE_BITS = 18
 LOWEST = np.uint64(1 << 31)
 WORD_BITS, SCALE = np.uint64(32), np.uint64(SCALE_BITS)
 WORD_MASK, SLOT_MASK = np.uint64((1 << 32) - 1), np.uint64((1 << SCALE_BITS) - 1)

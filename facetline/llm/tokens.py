@@ -46,6 +46,12 @@ def id_type(definition: bytes, end_id: int = 0) -> str:
     return "<u2" if max(size, end_id + 1) <= 1 << 16 else "<u4"
 
 
+def as_strings(words: pa.Array) -> list[str]:
+    """Python strings of words that hold no null character; much faster than one by one."""
+    empty, end = pa.scalar("", words.type), pa.scalar("\x00", words.type)
+    return text_bytes(pc.binary_join_element_wise(words, empty, end))[1].tobytes().decode().split("\x00")[:-1]
+
+
 ENCODERS: dict[bytes, TextEncoder] = {}
 
 
@@ -79,7 +85,7 @@ class TextEncoder:
     def _lookup(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the parts, one after another, and each part's number of ids."""
         coded = parts.dictionary_encode()
-        texts, known = coded.dictionary.to_pylist(), self.known
+        texts, known = as_strings(coded.dictionary), self.known
         found = list(map(known.get, texts))
         new = [n for n, ids in enumerate(found) if ids is None]
         if len(known) + len(new) > self.cache_words:
