@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4_000_000
@@ -179,3 +179,10 @@ def map_texts(frame: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], p
 def id_and_text(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Just a document's id and its text as bytes."""
     return documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
+
+
+def thinned(frame: DataFrame, key: Column, wanted: int) -> DataFrame:
+    """About four times as many rows as ``wanted``, chosen by their key's hash, so that a top-k of them stays small."""
+    scale = 1 << 40
+    share = min(1.0, 4 * wanted / max(1, frame.count()))
+    return frame.where(F.pmod(key, F.lit(scale)) < int(share * scale))

@@ -295,9 +295,9 @@ def lessons(texts: list[bytes]) -> Nodes:
 
 def train_field(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Field:
     """Fit the weights on at most ``sample`` documents of moderate length that hold a digit or an at sign."""
-    text = F.col("text").cast("string")
-    rows = arrays.id_and_text(documents).where((F.length("text") < SAMPLE_LENGTH) & text.rlike("[0-9@]")).orderBy(
-        F.xxhash64("doc_id", "text")).limit(sample).collect()
+    named, key = arrays.id_and_text(documents), F.xxhash64("doc_id")
+    some = arrays.thinned(named, key, sample).where((F.length("text") < SAMPLE_LENGTH) & F.col("text").cast("string").rlike("[0-9@]"))
+    rows = some.orderBy(key, "text").limit(sample).collect()
     return fit_field(lessons([bytes(r.text) for r in rows]))
 
 

@@ -21,7 +21,7 @@ WHITE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}][\s\x0b\x1c-\x1f\x{85}\p{Z}]|\x00"
 LETTERS = r"^[ \n]?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 CLOSING = ".,;:!?*#$%&|)]"
 # Text encoded at once: more of it repeats more words, but takes more memory.
-ENCODED_BYTES = 8_000_000
+ENCODED_BYTES = 6_000_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -70,7 +70,7 @@ class TextEncoder:
     saves time: beyond it the cache starts afresh.
     """
 
-    def __init__(self, definition: bytes, cache_words: int = 1_200_000):
+    def __init__(self, definition: bytes, cache_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -17,6 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from facetline.llm import arrays
 from facetline.session import stage_table
 
 # Verdict of each rule.
@@ -81,8 +82,9 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, id_column: str
     verdict = F.create_map(*[F.lit(x) for item in rules.items() for x in item])[F.col("rule")]
     features = lexical_features(F.col("url"), F.col("host"), F.col("path"))
 
-    labelled = stage_table(judged.where("rule is not null").select("url", "host", "path", (verdict == "block").cast("double").alias("label"))
-                           .distinct().orderBy(F.xxhash64("url"), "url").limit(sample).coalesce(1), "labelled-urls")
+    labelled = judged.where("rule is not null").select("url", "host", "path", (verdict == "block").cast("double").alias("label"))
+    key = F.xxhash64("url")
+    labelled = stage_table(arrays.thinned(labelled, key, sample).distinct().orderBy(key, "url").limit(sample).coalesce(1), "labelled-urls")
     blocked, total = labelled.agg(F.sum("label"), F.count("*")).first()
     if not total or blocked in (0, total):
         learnt = F.lit("block" if total and blocked else "allow")
