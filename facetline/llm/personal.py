@@ -171,7 +171,7 @@ def build_nodes(texts: list[bytes], marked: list[list[tuple[int, int]]], finds:
             spans.append((a, b))
             labels.append(label)
             features.append(describe(mention))
-    return Nodes(np.array(document, np.int64), spans, np.array(labels, np.int64), np.array(features, float).reshape(len(spans), -1),
+    return Nodes(np.array(document, np.int64), spans, np.array(labels, np.int64), np.array(features, float).reshape(-1, len(describe(b""))),
                  np.array(pairs, np.int64).reshape(-1, 2), np.array(skip, bool))
 
 
