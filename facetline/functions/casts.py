@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+JSON_NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?(E[+-]?[0-9]+)?\z"
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -35,6 +36,12 @@ def safe_number(c, dtype: str = "decimal(20,4)", default=None) -> Column:
     return F.coalesce(F.when(c.rlike(pattern), c.try_cast(dtype)), _default(default, dtype))
 
 
+def json_number(c, dtype: str = "decimal(20,4)") -> Column:
+    """A number that was read from JSON as text, where large ones come with an exponent."""
+    c = _col(c)
+    return F.when(c.rlike(JSON_NUMBER_TEXT), c.try_cast(dtype))
+
+
 def safe_boolean(c, default=None) -> Column:
     """Read yes/no words, 0/1 and on/off (trimmed, any case) as a boolean."""
     word = F.lower(F.trim(_col(c).cast("string")))

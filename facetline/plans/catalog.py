@@ -15,7 +15,7 @@ from facetline.operators.ranking import global_index
 from facetline.plans.inventory import sold_quantities
 from facetline.plans.staging import current_products, current_stock, product_variants
 from facetline.settings import EARRING_TYPE
-from facetline.sources.tables import RawTables
+from facetline.sources.tables import RawTables, read_table
 
 # Storefront scopes shown on the web shop.
 WEB_SCOPES = ("global", "web")
@@ -128,12 +128,14 @@ def jewelry_product_feed(variants: DataFrame, stock: DataFrame, sold: DataFrame)
         "variant_count")
 
 
-def jewelry_images(shop_products: DataFrame) -> DataFrame:
-    """Image count and 360-degree flag per product."""
-    p = current_products(shop_products)
-    srcs = F.transform(F.coalesce(F.col("images"), F.array()), lambda i: F.lower(i["src"]))
-    return p.select(F.col("id").alias("product_id"), F.size(srcs).alias("image_count"),
-                    F.exists(srcs, lambda s: s.contains("360")).alias("has_360"))
+def jewelry_images(shop_products: DataFrame, catalog_products: DataFrame) -> DataFrame:
+    """Image count per product, and whether any of its merchandising records has a 360-degree view."""
+    views = catalog_products.filter("shop_product_id is not null").groupBy(F.col("shop_product_id").alias("product_id")).agg(
+        F.max("has_360").alias("has_360"))
+    images = current_products(shop_products).select(
+        F.col("id").alias("product_id"), F.size(F.coalesce(F.col("images"), F.array())).alias("image_count"))
+    return images.join(views, "product_id", "left").select(
+        "product_id", "image_count", F.coalesce("has_360", F.lit(False)).alias("has_360"))
 
 
 def diamond_catalog(variants: DataFrame, stock: DataFrame, images: DataFrame,
@@ -243,14 +245,14 @@ def build_jewelry_product_feed(spark: SparkSession, tables: str) -> DataFrame:
     t = RawTables(spark, tables)
     feed = jewelry_product_feed(catalog_variants(t.shop_products), variant_stock(t.stock_levels),
                                 sold_quantities(t.shop_orders))
-    return feed.join(jewelry_images(t.shop_products), "product_id", "left")
+    return feed.join(jewelry_images(t.shop_products, read_table(spark, tables, "catalog_products")), "product_id", "left")
 
 
 def build_diamond_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """Loose diamond catalog over every warehouse."""
     t = RawTables(spark, tables)
     return diamond_catalog(catalog_variants(t.shop_products), variant_stock(t.stock_levels),
-                           jewelry_images(t.shop_products))
+                           jewelry_images(t.shop_products, read_table(spark, tables, "catalog_products")))
 
 
 def build_setting_diamond_pairs(spark: SparkSession, tables: str) -> DataFrame:

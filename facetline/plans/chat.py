@@ -56,7 +56,7 @@ def conversation_tag_events(chat_conversations: DataFrame) -> DataFrame:
     at = F.col("h.inserted_at")
     return e.select(
         "conversation_id", "page_id", (F.col("pos") + 1).cast("int").alias("event_index"),
-        F.when(at.rlike(TAG_TIME), F.to_timestamp_ntz(at, F.lit("yyyy-MM-dd'T'HH:mm:ss"))).alias("inserted_at"),
+        F.when(at.rlike(TAG_TIME), at.try_cast("timestamp_ntz")).alias("inserted_at"),
         F.col("h.payload.action").alias("action"),
         F.col("h.payload.tag.id").alias("tag_id"),
         F.col("h.payload.tag.text").alias("tag_text"),

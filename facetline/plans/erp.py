@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetline.functions.casts import DATE_PREFIX, blank_to_null, safe_number
+from facetline.functions.casts import DATE_PREFIX, blank_to_null, json_number, safe_number
 from facetline.operators.joins import apply_tombstones
 from facetline.plans.staging import current_erp_orders, newest_erp_orders
 from facetline.operators.dedup import latest_by_key
@@ -31,10 +31,10 @@ ERP_LINE_COLUMNS = ["erp_order_id", "item_id", "idx", "sku", "haravan_variant_id
                     "amount", "net_amount", "serial_numbers", "type"]
 
 
-def erp_items(orders: DataFrame) -> DataFrame:
-    """One row per embedded item of the given orders."""
-    return orders.select(F.col("name").alias("erp_order_id"), F.explode("items").alias("i")).select(
-        "erp_order_id", F.col("i.name").alias("item_id"), F.col("i.idx").alias("idx"),
+def erp_items(orders: DataFrame, *carried: str) -> DataFrame:
+    """One row per embedded item of the given orders, with the ``carried`` columns of its order."""
+    return orders.select(F.col("name").alias("erp_order_id"), *carried, F.explode("items").alias("i")).select(
+        "erp_order_id", *carried, F.col("i.name").alias("item_id"), F.col("i.idx").alias("idx"),
         F.col("i.sku").alias("sku"), F.col("i.haravan_variant_id").alias("haravan_variant_id"),
         F.col("i.qty").alias("qty"), F.col("i.rate").alias("rate"), F.col("i.amount").alias("amount"),
         F.col("i.net_amount").alias("net_amount"), F.col("i.serial_numbers").alias("serial_numbers"),
@@ -59,16 +59,21 @@ PAYMENT_REF_SCHEMA = ("array<struct<parentfield:string,reference_name:string,pay
 
 def parse_payment_refs(text) -> F.Column:
     """Payment references from landed JSON text: invalid text is an empty
-    array, NULL stays NULL. Blank strings become NULL and numbers decimals."""
-    parsed = F.from_json(text, PAYMENT_REF_SCHEMA)
+    array, NULL stays NULL. Blank strings become NULL and numbers decimals.
+
+    The text is read as the only element of an outer array, so that anything
+    after its own end makes it invalid.
+    """
+    outer = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{PAYMENT_REF_SCHEMA}>", {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(outer) == 1, F.get(outer, 0))
     refs = F.when(text.isNull(), F.lit(None)).otherwise(F.coalesce(parsed, F.array()))
     date_text = lambda r: blank_to_null(r["payment_date"])
     return F.transform(refs, lambda r: F.struct(
         blank_to_null(r["parentfield"]).alias("parentfield"),
         blank_to_null(r["reference_name"]).alias("reference_name"),
         blank_to_null(r["payment_order_status"]).alias("payment_order_status"),
-        safe_number(blank_to_null(r["allocated_amount"])).alias("allocated_amount"),
-        safe_number(blank_to_null(r["paid_amount"])).alias("paid_amount"),
+        json_number(blank_to_null(r["allocated_amount"])).alias("allocated_amount"),
+        json_number(blank_to_null(r["paid_amount"])).alias("paid_amount"),
         blank_to_null(r["mode_of_payment"]).alias("mode_of_payment"),
         F.when(date_text(r).rlike(DATE_PREFIX + r"\z"), date_text(r).try_cast("date")).alias("payment_date"),
     ))

@@ -3,7 +3,8 @@
 A loader lands every version of a record, in any order and possibly twice.
 Each resource declares its key, its version order (newest first), the fields
 a record must carry, and its incremental cursor. A load drops incomplete
-records, resumes strictly after the stored cursor, merges the batch into the
+records, takes those after the stored cursor and those that landed since the
+last load (a record may arrive weeks after its update), merges them into the
 target on the key, writes a new table version and only then advances the
 cursor. A lost executor or a failed load therefore leaves the old version and
 the old cursor in place, and rerunning the load is harmless: the merge is
@@ -17,12 +18,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from facetline.session import scratch_path
 from facetline.sinks.merge import TableStore, upsert
 from facetline.sources.tables import read_table
 
 
+# When a row reached the warehouse.
+LANDED = "_db_updated_at"
+
+
 @dataclass(frozen=True)
 class Resource:
     """How one landed resource merges into its raw table."""
@@ -63,8 +69,17 @@ def check_error_flag(batch: DataFrame, flag: str | None) -> DataFrame:
     if flag is None or flag not in batch.columns:
         return batch
     bad = F.col(flag).isNotNull() & ~F.col(flag).cast("boolean")
-    return batch.withColumn(flag, F.when(bad, F.raise_error(F.lit(f"landed page reports {flag}=false")))
-                            .otherwise(F.col(flag)))
+    failed = F.raise_error(F.lit(f"landed page reports {flag}=false")).cast("boolean")
+    return batch.filter(F.when(bad, failed).otherwise(True)).drop(flag)
+
+
+def landed_pages(spark: SparkSession, tables: str, res: Resource) -> DataFrame:
+    """A folder's landed pages of ``res``, with the envelope's error flag where the files have one."""
+    pages = read_table(spark, tables, res.table)
+    path = f"{tables.rstrip('/')}/{res.table}.parquet"
+    if res.error_flag is None or res.error_flag not in spark.read.parquet(path).columns:
+        return pages
+    return spark.read.schema(StructType([*pages.schema.fields, StructField(res.error_flag, BooleanType())])).parquet(path)
 
 
 def complete_records(batch: DataFrame, res: Resource) -> DataFrame:
@@ -76,22 +91,31 @@ def complete_records(batch: DataFrame, res: Resource) -> DataFrame:
     return batch.filter(cond)
 
 
-def after_cursor(batch: DataFrame, res: Resource, cursor: dict | None) -> DataFrame:
-    """Rows strictly after a stored ``(cursor, key...)`` position."""
-    if not cursor or res.cursor is None:
+def pending_records(batch: DataFrame, res: Resource, state: dict) -> DataFrame:
+    """Rows after the stored cursor, and late ones: landed no earlier than the newest row of the last load."""
+    cursor, landed = state.get("cursor"), state.get("landed")
+    if not cursor or res.cursor is None or LANDED not in batch.columns:
         return batch
     cols = [res.cursor, *res.keys]
     stored = F.struct(*[F.lit(cursor[c]).cast(batch.schema[c].dataType).alias(c) for c in cols])
-    return batch.filter(F.struct(*[F.col(c) for c in cols]) > stored)
+    late = F.lit(True) if landed is None else F.coalesce(
+        F.col(LANDED) >= F.lit(landed).cast(batch.schema[LANDED].dataType), F.lit(True))
+    return batch.filter((F.struct(*[F.col(c) for c in cols]) > stored) | late)
 
 
-def next_cursor(batch: DataFrame, res: Resource) -> dict | None:
-    """The greatest ``(cursor, key...)`` of a batch: one aggregated row."""
-    if res.cursor is None:
-        return None
+def next_state(batch: DataFrame, res: Resource, state: dict) -> dict:
+    """The state with the greatest ``(cursor, key...)`` and landing time seen so far: one aggregated row."""
+    if res.cursor is None or LANDED not in batch.columns:
+        return state
     cols = [res.cursor, *res.keys]
-    row = batch.agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("m")).first()["m"]
-    return None if row is None else {c: str(row[c]) for c in cols}
+    row = batch.agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("m"), F.max(LANDED).alias("landed")).first()
+    if row["m"] is None:
+        return state
+    cursor = {c: str(row["m"][c]) for c in cols}
+    old = state.get("cursor")
+    if old and old[res.cursor] > cursor[res.cursor]:
+        cursor = old
+    return {**state, "cursor": cursor, "landed": max(filter(None, (state.get("landed"), row["landed"] and str(row["landed"]))), default=None)}
 
 
 def merge_batch(target: DataFrame | None, batch: DataFrame, res: Resource) -> DataFrame:
@@ -104,12 +128,12 @@ def merge_batch(target: DataFrame | None, batch: DataFrame, res: Resource) -> Da
 def ingest(store: TableStore, res: Resource, batch: DataFrame) -> DataFrame:
     """Run one load: resume after the cursor, merge, write a version, advance the cursor."""
     state = store.read_state(res.table)
-    pending = after_cursor(complete_records(batch, res), res, state.get("cursor"))
+    pending = pending_records(complete_records(check_error_flag(batch, res.error_flag), res), res, state)
     merged = merge_batch(store.read(res.table), pending, res)
     store.write(res.table, merged)
-    cursor = next_cursor(pending, res)
-    if cursor is not None:
-        store.write_state(res.table, {**state, "cursor": cursor})
+    advanced = next_state(pending, res, state)
+    if advanced != state:
+        store.write_state(res.table, advanced)
     return store.read(res.table)
 
 
@@ -118,7 +142,7 @@ def ingest_landed(spark: SparkSession, tables: str, res: Resource, store_root: s
     """Load a folder's landed pages of ``res`` (plus optional extra batches, in order)
     into a table store; a fresh store is made under the checkpoint folder when none is named."""
     store = TableStore(spark, store_root or scratch_path(spark, f"raw-{res.table}"))
-    out = ingest(store, res, read_table(spark, tables, res.table))
+    out = ingest(store, res, landed_pages(spark, tables, res))
     for b in extra:
         out = ingest(store, res, b)
     return out

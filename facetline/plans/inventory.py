@@ -11,7 +11,7 @@ from facetline.plans.staging import (
     STOCK_ORDER, current_products, current_shop_orders, current_stock, product_variants,
 )
 from facetline.settings import EARRING_TYPE
-from facetline.sources.tables import RawTables
+from facetline.sources.tables import RawTables, read_table
 
 
 def storefront_variants(shop_products: DataFrame) -> DataFrame:
@@ -141,6 +141,22 @@ def changed_variant_stock(shop_products: DataFrame, stock_levels: DataFrame, sin
         "loc_id", "variant_id", "qty_onhand", "qty_available")
 
 
+def stock_availability_feed(stock_levels: DataFrame, locations: DataFrame, shop_products: DataFrame) -> DataFrame:
+    """Variants that a storefront visitor can buy: positive stock summed over the locations that sell.
+
+    A location sells unless its stock is flagged as unavailable. Negative readings reduce the sum.
+    """
+    selling = locations.filter(~F.coalesce(F.col("is_unavailable_quantity"), F.lit(False))).select(
+        F.col("id").alias("loc_id"), F.col("name").alias("store_name"))
+    stock = current_stock(stock_levels).select("loc_id", "variant_id", "qty_available").join(selling, "loc_id")
+    store = F.struct(F.col("loc_id").alias("store_id"), "store_name", F.col("qty_available").alias("quantity"))
+    totals = stock.groupBy("variant_id").agg(
+        F.sum("qty_available").cast("bigint").alias("available_quantity"),
+        F.array_sort(F.collect_list(F.when(F.col("qty_available") > 0, store))).alias("stores")).filter("available_quantity > 0")
+    products = product_variants(current_products(shop_products)).groupBy("variant_id").agg(F.min("product_id").alias("product_id"))
+    return totals.join(products, "variant_id", "left").select("variant_id", "product_id", "available_quantity", "stores")
+
+
 # Jobs reading a folder of raw tables.
 
 def build_storefront_variants(spark: SparkSession, tables: str) -> DataFrame:
@@ -195,3 +211,9 @@ def build_changed_variant_stock(spark: SparkSession, tables: str,
     """Stock to refresh for products changed since the cursor."""
     t = RawTables(spark, tables)
     return changed_variant_stock(t.shop_products, t.stock_levels, since)
+
+
+def build_stock_availability_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Stock on sale per variant, with the stores that hold it."""
+    t = RawTables(spark, tables)
+    return stock_availability_feed(t.stock_levels, read_table(spark, tables, "locations"), t.shop_products)

@@ -81,8 +81,11 @@ def unified_order_frame(shop: DataFrame, erp: DataFrame) -> DataFrame:
     e = erp.select(*[F.col(c).alias("e_" + c) for c in
                                    ("name", "order_number", "customer", "split_order_group", "total_amount",
                                     "net_total", "paid_amount", "total_qty", "financial_status", "creation",
-                                    "match_id", "real_order_date", "primary_sales_person")])
-    j = s.join(e, s["s_id"] == e["e_match_id"], "full")
+                                    "match_id", "real_order_date", "primary_sales_person", "fulfillment_status")])
+    # Orders without a match would all share one NULL key; they skip the join.
+    matched = e.filter(F.col("e_match_id").isNotNull())
+    j = s.join(matched, s["s_id"] == matched["e_match_id"], "full").unionByName(
+        e.filter(F.col("e_match_id").isNull()), allowMissingColumns=True)
     shop_customer = F.col("s_customer.id").cast("string")
     return j.select(
         "*",
@@ -129,14 +132,15 @@ def unified_items_wide(src: OrderSources) -> DataFrame:
         F.col("product_id").alias("s_product_id"), F.col("type").alias("s_type"),
         F.col("price").alias("s_price"), F.col("total_discount").alias("s_discount"),
         F.lit(True).alias("s_present"))
-    ei = erp_items(erp.select("name", "items")).join(
-        erp.select(F.col("name").alias("erp_order_id"), F.col("match_id").alias("e_shop_id")), "erp_order_id")
-    ei = ei.select(
-        F.col("erp_order_id").alias("e_order_id"), F.col("e_shop_id"), F.col("item_id").alias("e_item_id"),
+    ei = erp_items(erp, "match_id").select(
+        F.col("erp_order_id").alias("e_order_id"), F.col("match_id").alias("e_shop_id"), F.col("item_id").alias("e_item_id"),
         F.col("idx").alias("e_idx"), F.col("haravan_variant_id").alias("e_variant_id"),
         F.col("sku").alias("e_sku"), F.col("qty").alias("e_qty"), F.col("rate").alias("e_rate"),
-        (F.col("amount") - F.col("net_amount")).alias("e_discount"), F.col("type").alias("e_type"))
-    j = sl.join(ei, (F.col("s_order_id") == F.col("e_shop_id")) & (F.col("s_line_index") == F.col("e_idx")), "full")
+        (F.col("amount") - F.col("net_amount")).alias("e_discount"), F.col("type").alias("e_type"),
+        F.col("serial_numbers").alias("e_serial_numbers"))
+    matched = ei.filter(F.col("e_shop_id").isNotNull())
+    j = sl.join(matched, (F.col("s_order_id") == F.col("e_shop_id")) & (F.col("s_line_index") == F.col("e_idx")),
+                "full").unionByName(ei.filter(F.col("e_shop_id").isNull()), allowMissingColumns=True)
     quantity = F.coalesce(F.col("s_quantity").cast("decimal(20,4)"), F.col("e_qty"))
     price = F.coalesce(F.col("s_price"), F.col("e_rate"))
     discount = F.when(F.col("s_present"), F.col("s_discount")).otherwise(F.col("e_discount"))
@@ -436,16 +440,13 @@ def receivable_lines(src: OrderSources) -> DataFrame:
     orders = u.filter(F.col("erp_order_id").isNotNull() & (F.col("cancelled_status") == "uncancelled")
                       & (F.col("total_price") >= MIN_SALE_TOTAL)
                       & F.col("e_financial_status").isNotNull() & (F.col("e_financial_status") != "Paid")
-                      & ~channel.isin(*EXCLUDED_CHANNELS) & ~channel.contains(EXCLUDED_CHANNEL_MARK)
-                      ).select("order_id", (F.col("e_total_amount") - F.col("e_paid_amount"))
+                      & (channel.isNull() | ~channel.isin(*EXCLUDED_CHANNELS) & ~channel.contains(EXCLUDED_CHANNEL_MARK))
+                      ).select("order_id", F.col("e_fulfillment_status").alias("fulfillment_status"), (F.col("e_total_amount") - F.col("e_paid_amount"))
                                .cast("decimal(20,4)").alias("debt"))
     items = unified_items_wide(src).filter(~F.col("e_type").eqNullSafe("gift"))
-    serials = erp_items(src.erp).select(F.col("item_id").alias("e_item_id"), "serial_numbers")
-    status = src.erp.select(
-        F.col("name").alias("order_id"), "fulfillment_status")
-    return (items.join(orders, "order_id").join(serials, "e_item_id", "left").join(status, "order_id", "left")
-            .select("order_item_id", "order_id", "net_amount", "debt", "variant_id",
-                    F.col("e_type").alias("item_type"), "serial_numbers", "fulfillment_status"))
+    return items.join(orders, "order_id").select(
+        "order_item_id", "order_id", "net_amount", "debt", "variant_id", F.col("e_type").alias("item_type"),
+        F.col("e_serial_numbers").alias("serial_numbers"), "fulfillment_status")
 
 
 def receivable_items(src: OrderSources) -> DataFrame:

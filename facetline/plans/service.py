@@ -19,6 +19,9 @@ _DAY = 86400
 _MINUTE_US = 60_000_000
 _DAY_US = _DAY * 1_000_000
 
+# Share of the time that a system should be up.
+AVAILABILITY_TARGET = 0.999
+
 # Priority labels: (kind, patterns, label) over NFC, trimmed, lower-cased text.
 PRIORITY_RULES = [
     ("contains", ["gấp"], "Critical"),
@@ -96,69 +99,49 @@ def ticket_sla(tickets: DataFrame, limits: dict[str, int] = SLA_HOURS) -> DataFr
                                           F.col("resolve_hours") <= limit))
 
 
-def incident_uptime_reports(tickets: DataFrame) -> DataFrame:
-    """Daily availability per monitored system, from incident tickets.
+def outages(tickets: DataFrame) -> DataFrame:
+    """One row per system and stretch of time in which at least one of its incidents was open.
 
-    An incident ticket is named ``<system> #<n>``; the system is out from
-    creation to completion (an open ticket until the end of its creation day).
-    Outages are cut into UTC days, overlaps are merged per system and day, and
-    every day between a system's first and last incident is reported, with
-    full uptime where nothing happened.
+    An incident ticket is named ``<system> #<n>`` and lasts from its creation to its completion; without a
+    usable completion it lasts until the end of the day. Incidents that begin and end at once are no outage.
     """
-    t = current_tickets(tickets).select(
-        F.trim(nfc(F.regexp_replace("ticket_name", r"\s*#\d+\s*$", ""))).alias("monitor_name"),
-        F.col("created_time").alias("s"),
-        F.coalesce(F.when(F.col("completed_at") >= F.col("created_time"), F.col("completed_at")),
-                   F.date_add(F.to_date("created_time"), 1).cast("timestamp_ntz")).alias("e"))
-    t = t.filter(F.col("monitor_name").isNotNull() & (F.col("monitor_name") != ""))
-    seg = t.select("monitor_name", "s", "e",
-                   F.explode(F.sequence(F.to_date("s"), F.to_date(F.col("e") - F.expr("interval 1 microsecond")),
-                                        F.expr("interval 1 day"))).alias("date"))
-    seg = seg.select("monitor_name", "date",
-                     F.greatest("s", F.col("date").cast("timestamp_ntz")).alias("s"),
-                     F.least("e", F.date_add("date", 1).cast("timestamp_ntz")).alias("e"))
-    # Merge overlapping outages within (system, day): a new island starts where
-    # a segment begins after every earlier one has ended.
-    w = Window.partitionBy("monitor_name", "date").orderBy("s", "e")
-    seg = seg.withColumn("_prev_end", F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-    seg = seg.withColumn("_new", F.when(F.col("_prev_end").isNull() | (F.col("s") > F.col("_prev_end")), 1)
-                         .otherwise(0))
-    seg = seg.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    islands = seg.groupBy("monitor_name", "date", "_island").agg(F.min("s").alias("s"), F.max("e").alias("e"))
-    down = islands.groupBy("monitor_name", "date").agg(
-        F.sum(F.timestamp_diff("SECOND", F.col("s"), F.col("e"))).alias("downtime"))
-    span = t.groupBy("monitor_name").agg(F.min(F.to_date("s")).alias("d0"), F.max(F.to_date("e")).alias("d1"))
-    days = span.select("monitor_name", F.explode(F.sequence("d0", "d1", F.expr("interval 1 day"))).alias("date"))
-    r = days.join(down, ["monitor_name", "date"], "left").select(
-        "date", "monitor_name", F.lit(_DAY).cast("bigint").alias("total_time"),
-        F.coalesce("downtime", F.lit(0)).cast("bigint").alias("downtime"))
-    r = r.withColumn("uptime", F.col("total_time") - F.col("downtime"))
-    return r.withColumn("uptime_percentage", F.round(F.col("uptime") * 100.0 / F.col("total_time"), 4))
-
-
-def _bands(ratio: F.Column, pct: F.Column) -> list[F.Column]:
-    return [
-        F.when(ratio >= 0.999, "Compliant").otherwise("Breached").alias("sla_status"),
-        F.when(ratio >= 0.999, "Low").when(ratio >= 0.99, "Medium").otherwise("High").alias("business_risk_level"),
-        F.when(pct >= 99.9, "Monitor").when(pct >= 99, "Investigate").otherwise("Immediate review").alias("action"),
-    ]
-
-
-def uptime_sla(reports: DataFrame) -> DataFrame:
-    """Daily and monthly rows per monitor with compliance, risk and action bands.
-
-    Monthly status and risk use the ratio of summed uptime to summed time; the
-    monthly action uses the mean daily percentage.
+    t = current_tickets(tickets)
+    begin, done = F.col("created_time"), F.col("completed_at")
+    t = t.select(F.trim(nfc(F.regexp_replace("ticket_name", r"\s*#\d+\s*$", ""))).alias("system"), begin.alias("begin"),
+                 F.when(done >= begin, done).otherwise(F.date_add(F.to_date(begin), 1).cast("timestamp_ntz")).alias("end"))
+    t = t.filter((F.col("system") != "") & (F.col("end") > F.col("begin")))
+    # An incident opens a new stretch if all earlier ones of its system are over.
+    earlier = Window.partitionBy("system").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
+    t = t.withColumn("opens", F.coalesce(F.col("begin") > F.max("end").over(earlier), F.lit(True)).cast("int"))
+    upto = Window.partitionBy("system").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, 0)
+    return t.withColumn("stretch", F.sum("opens").over(upto)).groupBy("system", "stretch").agg(
+        F.min("begin").alias("begin"), F.max("end").alias("end"), F.count("*").alias("incidents")).drop("stretch")
+
+
+def uptime_sla(tickets: DataFrame, target: float = AVAILABILITY_TARGET) -> DataFrame:
+    """Availability of each system on every day and in every month from its first to its last outage.
+
+    The target leaves a budget of seconds that a system may be down in a period. ``budget_used`` is the share of
+    it that outages took: up to 1 the period complies, up to 10 it needs watching, beyond that it is critical.
     """
-    cols = ["date", "monitor_name", "total_time", "uptime", "downtime", "uptime_percentage"]
-    daily = reports.select(*cols, *_bands(F.col("uptime") / F.col("total_time"), F.col("uptime_percentage")),
-                           F.lit("daily").alias("period"))
-    m = reports.groupBy(F.trunc("date", "month").alias("date"), "monitor_name").agg(
-        F.sum("total_time").alias("total_time"), F.sum("uptime").alias("uptime"),
-        F.sum("downtime").alias("downtime"), F.avg("uptime_percentage").alias("uptime_percentage"))
-    monthly = m.select(*cols, *_bands(F.col("uptime") / F.col("total_time"), F.col("uptime_percentage")),
-                       F.lit("monthly").alias("period"))
-    return monthly.unionByName(daily)
+    down = outages(tickets)
+    last = F.to_date(F.col("end") - F.expr("interval 1 microsecond"))
+    daily = down.select("system", "begin", "end", F.explode(F.sequence(F.to_date("begin"), last)).alias("day"))
+    seconds = F.timestamp_diff("SECOND", F.greatest("begin", F.col("day").cast("timestamp_ntz")),
+                               F.least("end", F.date_add("day", 1).cast("timestamp_ntz")))
+    daily = daily.groupBy("system", "day").agg(F.sum(seconds).alias("down_seconds"), F.count("*").alias("outages"))
+    span = down.groupBy("system").agg(F.min(F.to_date("begin")).alias("first"), F.max(last).alias("last"))
+    days = span.select("system", F.explode(F.sequence("first", "last")).alias("day")).join(daily, ["system", "day"], "left")
+    periods = days.select("system", "down_seconds", "outages", F.explode(F.array(
+        F.struct(F.lit("day").alias("period"), F.col("day").alias("starts_on")),
+        F.struct(F.lit("month").alias("period"), F.trunc("day", "month").alias("starts_on")))).alias("p"))
+    summed = periods.groupBy("system", "p.period", "p.starts_on").agg(
+        (F.count("*") * _DAY).alias("seconds"), F.coalesce(F.sum("down_seconds"), F.lit(0)).alias("down_seconds"),
+        F.coalesce(F.sum("outages"), F.lit(0)).alias("outages"))
+    used = F.col("down_seconds") / (F.col("seconds") * F.lit(1 - target))
+    return summed.select("*", (1 - F.col("down_seconds") / F.col("seconds")).alias("availability"), used.alias("budget_used"),
+                         (used <= 1).alias("complies"),
+                         F.when(used <= 1, "within budget").when(used <= 10, "watch").otherwise("critical").alias("risk"))
 
 
 # Jobs reading a folder of raw tables.
@@ -175,4 +158,4 @@ def build_ticket_sla(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_uptime_sla(spark: SparkSession, tables: str) -> DataFrame:
     """Availability bands per monitored system, from incident tickets."""
-    return uptime_sla(incident_uptime_reports(RawTables(spark, tables).tickets))
+    return uptime_sla(RawTables(spark, tables).tickets)

@@ -36,11 +36,14 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
 
     Target and batch rows are pooled and the first row per key under
     ``order`` wins; on a full tie the batch row wins. Keys absent from the
-    batch survive, and merging the same batch again changes nothing.
+    batch survive, and merging the same batch again changes nothing. Columns
+    that only one side has stay, as NULL in the other's rows.
     """
     src = batch.withColumn("_from_batch", F.lit(1))
     if target is not None:
-        src = align(target, batch.schema).withColumn("_from_batch", F.lit(0)).unionByName(src)
+        kept = [f for f in target.schema.fields if f.name not in batch.columns]
+        schema = StructType([*batch.schema.fields, *kept])
+        src = align(target, schema).withColumn("_from_batch", F.lit(0)).unionByName(src, allowMissingColumns=True)
     w = Window.partitionBy(*keys).orderBy(*order, F.col("_from_batch").desc())
     return (src.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
             .drop("_rn", "_from_batch"))
@@ -94,7 +97,9 @@ class TableStore:
     def _newest(self, log: str, schema: str):
         try:
             entries = self.spark.read.schema(schema).json(log)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None  # nothing committed yet
         rows = entries.orderBy(F.col("seq").desc()).limit(1).collect()
         return rows[0] if rows else None

@@ -17,12 +17,13 @@ from facetline.sources.schemas import ddl
 
 
 def landed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Landed Parquet files ``<table>*.parquet`` in ``folder`` read as a stream
-    with the table's declared schema; files landing later join the stream."""
-    reader = spark.readStream.schema(ddl(table)).option("pathGlobFilter", f"{table}*.parquet")
+    """Landed Parquet data ``<table>*.parquet`` in ``folder``, single files or folders
+    of part files, read as a stream with the table's declared schema; files landing
+    later join the stream."""
+    reader = spark.readStream.schema(ddl(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def start_upsert(stream: DataFrame, store: TableStore, res: Resource, checkpoint: str,
