@@ -59,20 +59,6 @@ def safe_temporal(c, dtype: str = "date", default=None) -> Column:
     return F.coalesce(F.when(c.rlike(DATE_PREFIX), c.try_cast(dtype)), _default(default, dtype))
 
 
-def repair_json(c, default: str = "[]") -> Column:
-    """Keep valid JSON text; broken text starting with ``[`` becomes ``[]``,
-    with ``{`` becomes ``{}``, anything else ``default``. NULL stays NULL."""
-    c = _col(c)
-    head = F.substring(F.ltrim(c), 1, 1)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(c).isNotNull(), c)
-        .when(head == "[", F.lit("[]"))
-        .when(head == "{", F.lit("{}"))
-        .otherwise(F.lit(default))
-    )
-
-
 def blank_to_null(c) -> Column:
     """Empty or whitespace-only text becomes NULL."""
     c = _col(c)

@@ -53,20 +53,6 @@ def surrogate_key(*cols) -> Column:
     return F.md5(F.concat_ws("_", *[F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols]))
 
 
-def colon_key(*cols) -> Column:
-    """Readable composite key ``a:b``."""
-    return F.concat_ws(":", *[_col(c).cast("string") for c in cols])
-
-
-def safe_ratio(n, d, default=None, scale: int | None = None) -> Column:
-    """``n / d`` when ``d > 0``, else the default; optionally rounded."""
-    n, d = _col(n), _col(d)
-    q = F.when(d > 0, F.try_divide(n, d))
-    if scale is not None:
-        q = F.round(q, scale)
-    return q if default is None else F.coalesce(q, F.lit(default))
-
-
 @F.pandas_udf(StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)

@@ -20,10 +20,6 @@ def local_date(c, zone: str = LOCAL_ZONE) -> Column:
     return F.to_date(local_time(c, zone))
 
 
-def month_start(c) -> Column:
-    return F.trunc(_col(c), "month")
-
-
 def completed_years(birth, as_of) -> Column:
     """Whole years from ``birth`` to ``as_of`` (29 February handled as a calendar)."""
     return F.timestamp_diff("YEAR", _col(birth).cast("timestamp"), _col(as_of).cast("timestamp"))

@@ -43,16 +43,6 @@ def latest_by_key(df: DataFrame, keys: Sequence, order: Sequence,
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def newest_per_key(df: DataFrame, keys: Sequence, order: Sequence) -> DataFrame:
-    """Alias of :func:`latest_by_key` that keeps NULL keys out."""
-    return latest_by_key(df, keys, order)
-
-
-def preferred_row(df: DataFrame, keys: Sequence, preferences: Sequence[Column]) -> DataFrame:
-    """``DISTINCT ON``: the first row per key under explicit sort preferences."""
-    return latest_by_key(df, keys, preferences, drop_null_keys=False)
-
-
 def top_k_with_ties(df: DataFrame, keys: Sequence, order: Sequence[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """Rows ranked ``<= k`` per key, ties sharing a rank (so more than k may stay)."""

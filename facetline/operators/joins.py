@@ -23,42 +23,6 @@ def apply_tombstones(df: DataFrame, deleted: DataFrame, doctype: str, key: str =
     return df.join(active, df[key] == active["_tomb_key"], "left_anti")
 
 
-def exists_flag(df: DataFrame, other: DataFrame, left_key: str, right_key: str,
-                flag: str) -> DataFrame:
-    """Add boolean ``flag``: does ``left_key`` occur among ``other[right_key]``?
-
-    The right side is reduced to distinct keys, so the join cannot fan out.
-    """
-    keys = other.select(F.col(right_key).alias("_flag_key")).filter(F.col("_flag_key").isNotNull()).distinct()
-    return (df.join(keys, df[left_key] == keys["_flag_key"], "left")
-            .withColumn(flag, F.col("_flag_key").isNotNull()).drop("_flag_key"))
-
-
-def reconcile(a: DataFrame, b: DataFrame, on: Sequence[tuple[str, str]],
-              prefer_a: Sequence[str], prefer_b: Sequence[str],
-              a_prefix: str = "a_", b_prefix: str = "b_") -> DataFrame:
-    """Full outer join of two sources of the same entity; each output column
-    comes from its preferred side, else from the other.
-
-    ``a`` and ``b`` must already carry the same output column names for the
-    columns listed in ``prefer_a`` and ``prefer_b``.
-    """
-    cols = set(prefer_a) | set(prefer_b)
-    a2 = a.select(*[F.col(c).alias(a_prefix + c) for c in a.columns])
-    b2 = b.select(*[F.col(c).alias(b_prefix + c) for c in b.columns])
-    cond = None
-    for ka, kb in on:
-        term = a2[a_prefix + ka] == b2[b_prefix + kb]
-        cond = term if cond is None else cond & term
-    j = a2.join(b2, cond, "full")
-    out = []
-    for c in cols:
-        first, second = (a_prefix, b_prefix) if c in prefer_a else (b_prefix, a_prefix)
-        parts = [F.col(p + c) for p in (first, second) if p + c in j.columns]
-        out.append(F.coalesce(*parts).alias(c) if len(parts) > 1 else parts[0].alias(c))
-    return j.select(*[F.col(c) for c in j.columns], *out)
-
-
 def first_on_or_after(left: DataFrame, right: DataFrame, key: str, left_time: str,
                       right_time: str, right_value: str, out: str) -> DataFrame:
     """As-of lookup: for each left row, the earliest right ``right_value`` at or

@@ -8,7 +8,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from facetline.functions.text import safe_ratio
 from facetline.operators.dedup import top_k_with_ties
 from facetline.plans.erp import parse_payment_refs
 from facetline.plans.sales import receivable_lines, sources
