@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 HASH_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -45,7 +45,9 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices ``start .. start + length`` of every row, one row after another."""
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
+    out = np.repeat(starts - (ends - lengths), lengths)
+    out += np.arange(total)
+    return out
 
 
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

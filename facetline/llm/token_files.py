@@ -24,17 +24,19 @@ from pyspark.sql import functions as F
 
 from facetline.llm import arrays
 from facetline.llm.ans import FrequencyTable, decode_block, encode_block
-from facetline.llm.tokens import ENCODED_BYTES, id_type, text_encoder, tokenizer_bytes
+from facetline.llm.tokens import id_type, text_encoder, tokenizer_bytes
 from facetline.session import stage_table
 
 BLOCK_IDS = 1 << 20
+# Nothing else needs memory while texts are encoded, so more of it serves the encoder here.
+ENCODED_BYTES, CACHE_WORDS = 7_000_000, 900_000
 BLOCKS = ("part long, first_id long, block long, n_ids long, doc_ids array<long>, n_tokens array<long>, payload binary")
 
 
 def encode_documents(documents: DataFrame, tokenizer: bytes, end_id: int, kind: str) -> DataFrame:
     """Each document's ids, with the end id, as integers of numpy's type ``kind``; and the task's number."""
     def begin():
-        encoder, task = text_encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, task = text_encoder(tokenizer, CACHE_WORDS), TaskContext.get().partitionId()
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             ids, counts = encoder.encode(batch.column(1))

@@ -21,7 +21,7 @@ WHITE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}][\s\x0b\x1c-\x1f\x{85}\p{Z}]|\x00"
 LETTERS = r"^[ \n]?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 CLOSING = ".,;:!?*#$%&|)]"
 # Text encoded at once: more of it repeats more words, but takes more memory.
-ENCODED_BYTES = 6_000_000
+ENCODED_BYTES = 3_000_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -55,22 +55,23 @@ def as_strings(words: pa.Array) -> list[str]:
 ENCODERS: dict[bytes, TextEncoder] = {}
 
 
-def text_encoder(definition: bytes) -> TextEncoder:
+def text_encoder(definition: bytes, cache_words: int = 400_000) -> TextEncoder:
     """The process's encoder for a tokenizer; its cache serves all tasks that run there."""
     if definition not in ENCODERS:
         ENCODERS.clear()
         ENCODERS[definition] = TextEncoder(definition)
+    ENCODERS[definition].cache_words = cache_words
     return ENCODERS[definition]
 
 
 class TextEncoder:
     """Encodes batches of texts; equals the tokenizer's own ids of each whole text.
 
-    ``cache_words`` bounds the words remembered between batches, which only
-    saves time: beyond it the cache starts afresh.
+    ``cache_words`` bounds the words remembered between batches, which only saves
+    time: frequent words come early, and later ones are encoded in each batch.
     """
 
-    def __init__(self, definition: bytes, cache_words: int = 1_000_000):
+    def __init__(self, definition: bytes, cache_words: int = 400_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -88,13 +89,14 @@ class TextEncoder:
         texts, known = as_strings(coded.dictionary), self.known
         found = list(map(known.get, texts))
         new = [n for n, ids in enumerate(found) if ids is None]
-        if len(known) + len(new) > self.cache_words:
-            known.clear()
         for at in range(0, len(new), 20_000):
             places = new[at:at + 20_000]
             words = [texts[n] for n in places]
-            for n, word, ids in zip(places, words, self._encode(words)):
-                found[n] = known[word] = ids
+            encoded = self._encode(words)
+            if len(known) < self.cache_words:
+                known.update(zip(words, encoded))
+            for n, ids in zip(places, encoded):
+                found[n] = ids
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         which = coded.indices.to_numpy()
         return np.frombuffer(b"".join(found), np.uint32)[ragged((np.cumsum(sizes) - sizes)[which], sizes[which])], sizes[which]
