@@ -158,20 +158,23 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: i
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = by_task.select("task", "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before"))
     ranked = pieces.join(before, ["task", "length"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("task_rank")).alias("rank"),
-        *["ids"] * with_ids)
-    schema = ("doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-              + ", ids array<int>" * with_ids)
+        "doc_id", "piece", "start", "length", "ids_crc32", "task", "task_rank", (F.col("before") + F.col("task_rank")).alias("rank"))
+    schema = ("doc_id long, piece int, start long, length long, ids_crc32 long, task long, task_rank long, "
+              "sequence_id long, offset long")
     shared = spark.sparkContext.broadcast(plan)
 
     def place(batches):
         plan = shared.value
         keys = (plan[:, 0] << 48) + plan[:, 1]
         for batch in batches:
-            length, rank = (batch.column(n).to_numpy() for n in (3, 5))
+            length, rank = (batch.column(n).to_numpy() for n in (3, 7))
             _, first_rank, first, fit, offset = plan[np.searchsorted(keys, (length << 48) + rank, "right") - 1].T
             turn = rank - first_rank
-            columns = [*batch.columns[:5], pa.array(first + turn // fit), pa.array(offset + turn % fit * length), *batch.columns[6:]]
+            columns = [*batch.columns[:7], pa.array(first + turn // fit), pa.array(offset + turn % fit * length)]
             yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in schema.split(", ")])
 
-    return ranked.mapInArrow(place, schema)
+    placed = ranked.mapInArrow(place, schema)
+    if with_ids:
+        # The ids join last, so that only the small columns pass through Python again.
+        placed = placed.join(pieces.select("task", "length", "task_rank", "ids"), ["task", "length", "task_rank"])
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * with_ids)
