@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetline.llm import arrays
-from facetline.llm.tokens import ENCODED_BYTES, text_encoder, tokenizer_bytes
+from facetline.llm.tokens import ENCODED_BYTES, id_type, text_encoder, tokenizer_bytes
 from facetline.session import stage_table
 
 CAPACITY = 2048
@@ -112,10 +112,10 @@ def cut_pieces(counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarra
     return row, number, start, np.where(number > 0, capacity, first)
 
 
-def encode_pieces(documents: DataFrame, tokenizer: bytes, end_id: int, capacity: int, with_ids: bool) -> DataFrame:
+def encode_pieces(documents: DataFrame, tokenizer: bytes, end_id: int, capacity: int, with_ids: bool, kind: str) -> DataFrame:
     """Pieces with their checksum, and their rank among those of their length in the same task."""
     schema = ("doc_id long, piece int, start long, length long, ids_crc32 long, task long, task_rank long"
-              + ", ids array<int>" * with_ids)
+              + ", ids binary" * with_ids)
 
     def begin():
         encoder, seen, task = text_encoder(tokenizer), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
@@ -136,7 +136,9 @@ def encode_pieces(documents: DataFrame, tokenizer: bytes, end_id: int, capacity:
             columns = [batch.column(0).take(pa.array(row)), pa.array(number, pa.int32()), pa.array(start), pa.array(length),
                        pa.array(sums, pa.int64()), pa.array(np.full(len(row), task)), pa.array(rank)]
             if with_ids:
-                columns.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids.astype(np.int32))))
+                short = ids.astype(kind)
+                columns.append(pa.BinaryArray.from_buffers(pa.binary(), len(row), [
+                    None, pa.py_buffer((edges * short.itemsize).astype(np.int32)), pa.py_buffer(short)]))
             return pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in schema.split(", ")])
         return apply
 
@@ -147,11 +149,13 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: i
                    with_ids: bool = False, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per piece: where it lies in its document, and its sequence and offset there.
 
-    ``with_ids`` adds the piece's token ids; ordered by offset they make up the sequence.
+    ``with_ids`` adds the piece's token ids as little-endian integers of the type that ``tokens.id_type``
+    names; ordered by offset they make up the sequence.
     """
     spark = documents.sparkSession
+    definition = tokenizer_bytes(spark, tokenizer)
     pieces = stage_table(encode_pieces(arrays.id_and_text(documents, id_column, text_column),
-                                       tokenizer_bytes(spark, tokenizer), end_id, capacity, with_ids), "pieces")
+                                       definition, end_id, capacity, with_ids, id_type(definition, end_id)), "pieces")
     by_task = pieces.groupBy("task", "length").agg(F.count("*").alias("pieces"))
     counts = {r.length: r.pieces for r in by_task.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()}
     plan = plan_packing(counts, capacity)

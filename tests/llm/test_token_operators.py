@@ -96,9 +96,9 @@ def test_packed_pieces_make_up_their_documents(spark):
     given = sorted(texts(documents).items())
     for (doc, _), ids in zip(given, plain_ids([t for _, t in given])):
         pieces = sorted((r for r in rows if r.doc_id == doc), key=lambda r: r.piece)
-        assert [i for p in pieces for i in p.ids] == [*ids, 0]
+        assert np.frombuffer(b"".join(p.ids for p in pieces), "<u2").tolist() == [*ids, 0]
         assert all(p.length == 64 for p in pieces[1:])
-        assert all(p.ids_crc32 == zlib.crc32(np.array(p.ids, "<u4").tobytes()) for p in pieces)
+        assert all(p.ids_crc32 == zlib.crc32(np.frombuffer(p.ids, "<u2").astype("<u4").tobytes()) for p in pieces)
     lengths = [r.length for r in rows]
     assert len({r.sequence_id for r in rows}) == len(best_fit_decreasing(lengths, 64))
     assert packing.pack_documents(documents.limit(0)).count() == 0
