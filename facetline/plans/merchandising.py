@@ -2,30 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetline.plans.inventory import sold_variants
 from facetline.sources.tables import RawTables, read_table
 
 
+def deal_is_active(as_of: str) -> Column:
+    """Whether a collection's deal runs on ``as_of``; NULL while a missing date could decide it."""
+    day = F.lit(as_of).cast("date")
+    return (F.col("start_date") <= day) & (day <= F.col("end_date"))
+
+
+def deal_order(active: Column, collection: str = "id") -> Column:
+    """Sorts the deals of one product or diamond: the smallest value is the best deal."""
+    return F.struct(
+        F.when(active.isNull(), 0).when(active, 1).otherwise(2).alias("activity"), F.col("start_date").isNull().alias("undated"),
+        F.col("discount_value").isNull().alias("valueless"), (-F.col("discount_value")).alias("value"), F.col(collection).alias("collection"))
+
+
 def collection_deals(merch_records: DataFrame, as_of: str) -> DataFrame:
     """Every deal that a collection grants to a product or diamond, the best one of each first.
 
     Whether a deal runs on ``as_of`` is unknown while a date is missing that could decide it; such deals
     rank before running ones, and those before expired ones.
     """
-    day = F.lit(as_of).cast("date")
     entities = lambda kind, ids: F.transform(
         F.array_distinct(F.filter(F.coalesce(F.col(ids), F.array()), lambda x: x.isNotNull())),
         lambda x: F.struct(F.lit(kind).alias("entity_type"), x.alias("entity_id")))
     deals = merch_records.filter("source_table = 'collections'").select(
         F.explode(F.concat(entities("product", "product_ids"), entities("diamond", "diamond_ids"))).alias("e"),
         F.col("id").alias("collection_id"), "discount_type", "discount_value", "is_excluded", "start_date",
-        ((F.col("start_date") <= day) & (day <= F.col("end_date"))).alias("is_active"))
-    best = Window.partitionBy("e").orderBy(
-        F.when(F.col("is_active").isNull(), 0).when(F.col("is_active"), 1).otherwise(2), F.col("start_date").isNull(),
-        F.col("discount_value").desc_nulls_last(), "collection_id")
+        deal_is_active(as_of).alias("is_active"))
+    best = Window.partitionBy("e").orderBy(deal_order(F.col("is_active"), "collection_id"))
     return deals.withColumn("deal_rank", F.row_number().over(best)).select(
         "e.entity_type", "e.entity_id", "collection_id", "discount_type", "discount_value", "is_excluded", "is_active", "deal_rank")
 
