@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetline.operators.dedup import latest_by_key
 from facetline.operators.ranking import global_index
 from facetline.plans.inventory import sold_quantities
 from facetline.plans.staging import current_products, current_stock, product_variants
@@ -229,15 +230,15 @@ def wedding_ring_sets(designs: DataFrame, variants: DataFrame, stock: DataFrame)
 
 # Jobs reading a folder of raw tables.
 
-def build_variant_prices(spark: SparkSession, tables: str, as_of: str = "2024-12-31") -> DataFrame:
-    """Variant sale prices; the folder holds no deals or overrides, so every
-    variant takes the default discount."""
-    t = RawTables(spark, tables)
-    v = catalog_variants(t.shop_products)
-    deals = spark.createDataFrame([], "product_id bigint, discount_percent int, starts_at timestamp_ntz, "
-                                      "ends_at timestamp_ntz")
-    overrides = spark.createDataFrame([], "variant_id bigint, sale_price decimal(20,4)")
-    return variant_prices(v, deals, overrides, as_of)
+def build_variant_prices(spark: SparkSession, tables: str, as_of: str = "2024-07-01") -> DataFrame:
+    """Variant sale prices under the collections' percentage deals and the merchandising records' own prices."""
+    deals = read_table(spark, tables, "merch_records").filter("source_table = 'collections' and discount_type = 'percent' and discount_value > 0").select(
+        F.explode("product_ids").alias("product_id"), F.col("discount_value").alias("discount_percent"),
+        F.col("start_date").cast("timestamp_ntz").alias("starts_at"), F.col("end_date").cast("timestamp_ntz").alias("ends_at"))
+    records = latest_by_key(read_table(spark, tables, "catalog_products"), ["shop_product_id"], ["updated_at", "_db_updated_at", "id"])
+    overrides = records.select(F.explode("variants").alias("v")).groupBy(F.col("v.shop_variant_id").alias("variant_id")).agg(
+        F.max_by("v.final_discount_price", "v.id").alias("sale_price"))
+    return variant_prices(catalog_variants(RawTables(spark, tables).shop_products), deals, overrides, as_of)
 
 
 def build_jewelry_product_feed(spark: SparkSession, tables: str) -> DataFrame:

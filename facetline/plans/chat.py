@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from facetline.functions.casts import DATE_PREFIX
 from facetline.operators.dedup import latest_by_key
 from facetline.plans.staging import CONVERSATION_ORDER, current_conversations
+from facetline.session import scratch_path, stage_table
 from facetline.settings import INBOX_TYPE, PLACEHOLDER_BIRTH_YEAR
-from facetline.sinks.merge import delete_insert, upsert
+from facetline.sinks.merge import TableStore, upsert
 from facetline.sources.tables import RawTables
 
+# No cursor lies before this moment, from which conversations are kept.
+CURSOR_START = "2023-01-01 00:00:00"
+
 
 def latest_added_tags(histories) -> F.Column:
     """Texts of tags whose latest ``add`` (by inserted_at text, then array
@@ -179,12 +183,32 @@ def month_rows(chat_conversations: DataFrame, month) -> DataFrame:
     return chat_conversations.filter((F.col("updated_at") >= start) & (F.col("updated_at") < end))
 
 
-def backfill_chat_month(chat_conversations: DataFrame, month) -> DataFrame:
-    """Rows a one-month backfill merges: newest version per conversation within the month."""
-    rows = latest_by_key(month_rows(chat_conversations, month), ["id", "page_id"], CONVERSATION_ORDER)
+def load_conversations(store: TableStore, batch: DataFrame, start=CURSOR_START) -> DataFrame:
+    """Merge landed conversations into the stored table, then move the cursors of the pages that sent any.
+
+    Cursors are a stored table too; one never moves back, and a page without rows keeps its own.
+    """
+    store.write("conversations", merge_conversations(store.read("conversations"), batch))
+    store.write("page_cursors", upsert(store.read("page_cursors"), chat_page_cursors(batch, start), ["page_id"], [F.col("cursor").desc()]))
+    return store.read("conversations")
+
+
+def backfill_chat_month(store: TableStore, chat_conversations: DataFrame, month) -> DataFrame:
+    """Merge one month's newest version of each conversation into the stored table; the cursors stay.
+
+    Returns the rows that were merged.
+    """
+    rows = stage_table(latest_by_key(month_rows(chat_conversations, month), ["id", "page_id"], CONVERSATION_ORDER), "chat-month")
+    store.write("conversations", merge_conversations(store.read("conversations"), rows))
     return rows.select("id", "page_id", "updated_at", "message_count")
 
 
+def load_inbox(store: TableStore, source: DataFrame) -> DataFrame:
+    """One incremental run over the stored inbox mart."""
+    store.write("inbox", refresh_inbox(store.read("inbox"), source))
+    return store.read("inbox")
+
+
 # Jobs reading a folder of raw tables.
 
 def build_conversation_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -202,12 +226,20 @@ def build_inbox_conversations(spark: SparkSession, tables: str) -> DataFrame:
     return inbox_conversations(RawTables(spark, tables).chat_conversations)
 
 
-def build_inbox_conversations_incremental(spark: SparkSession, tables: str) -> DataFrame:
-    """First incremental run of the inbox mart (an empty target loads everything)."""
-    return refresh_inbox(None, RawTables(spark, tables).chat_conversations).select(*INBOX_INCREMENTAL_COLUMNS)
+def build_inbox_conversations_incremental(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    """Incremental run of the inbox mart in ``store_root``.
+
+    Without one, a fresh store takes what had landed a day before the newest row and is then brought up to date.
+    """
+    source = RawTables(spark, tables).chat_conversations
+    store = TableStore(spark, store_root or scratch_path(spark, "inbox"))
+    if store_root is None:
+        newest = source.agg(F.max("_db_updated_at")).first()[0]
+        load_inbox(store, source.filter(F.col("_db_updated_at") <= F.lit(newest).cast("timestamp_ntz") - F.expr("interval 1 day")))
+    return load_inbox(store, source).select(*INBOX_INCREMENTAL_COLUMNS)
 
 
-def build_chat_page_cursors(spark: SparkSession, tables: str, start: str = "2023-01-01 00:00:00") -> DataFrame:
+def build_chat_page_cursors(spark: SparkSession, tables: str, start: str = CURSOR_START) -> DataFrame:
     """Next conversation cursor per chat page."""
     return chat_page_cursors(RawTables(spark, tables).chat_conversations, start)
 
@@ -224,11 +256,13 @@ def build_sync_progress(spark: SparkSession, tables: str) -> DataFrame:
     return sync_progress(t.chat_conversations, t.chat_messages)
 
 
-def build_ingest_chat_conversations(spark: SparkSession, tables: str) -> DataFrame:
-    """Landed conversations merged into an empty conversation table."""
-    return merge_conversations(None, RawTables(spark, tables).chat_conversations)
+def build_ingest_chat_conversations(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    """Landed conversations merged into the stored table; a fresh store is made when none is named."""
+    store = TableStore(spark, store_root or scratch_path(spark, "chat"))
+    return load_conversations(store, RawTables(spark, tables).chat_conversations)
 
 
-def build_backfill_chat_month(spark: SparkSession, tables: str, month: str = "2024-06-01") -> DataFrame:
-    """Rows merged by a one-month conversation backfill."""
-    return backfill_chat_month(RawTables(spark, tables).chat_conversations, month)
+def build_backfill_chat_month(spark: SparkSession, tables: str, month: str = "2024-06-01", store_root: str | None = None) -> DataFrame:
+    """One month of conversations merged into the stored table; a fresh store is made when none is named."""
+    store = TableStore(spark, store_root or scratch_path(spark, "chat"))
+    return backfill_chat_month(store, RawTables(spark, tables).chat_conversations, month)

@@ -10,7 +10,9 @@ from facetline.operators.dedup import latest_by_key
 from facetline.plans.staging import (
     STOCK_ORDER, current_products, current_shop_orders, current_stock, product_variants,
 )
+from facetline.session import scratch_path
 from facetline.settings import EARRING_TYPE
+from facetline.sinks.merge import TableStore, daily_snapshot
 from facetline.sources.tables import RawTables, read_table
 
 
@@ -90,11 +92,27 @@ SNAPSHOT_COLUMNS = ["snapshot_date", "loc_id", "variant_id", "product_id", "qty_
                     "qty_commited", "qty_incoming", "qty_available"]
 
 
-def snapshot_stock_daily(stock_levels: DataFrame) -> DataFrame:
-    """Last reading per UTC day, location and variant."""
+def last_readings(stock_levels: DataFrame) -> DataFrame:
+    """Last reading per UTC day, location and variant, with its time."""
     s = stock_levels.withColumn("snapshot_date", F.to_date("_db_updated_at"))
-    last = latest_by_key(s, ["snapshot_date", "loc_id", "variant_id"], STOCK_ORDER)
-    return last.select(*SNAPSHOT_COLUMNS)
+    return latest_by_key(s, ["snapshot_date", "loc_id", "variant_id"], STOCK_ORDER).select(*SNAPSHOT_COLUMNS, "_db_updated_at")
+
+
+def snapshot_stock_daily(stock_levels: DataFrame) -> DataFrame:
+    """Daily stock history of all given readings."""
+    return last_readings(stock_levels).select(*SNAPSHOT_COLUMNS)
+
+
+def record_stock(store: TableStore, stock_levels: DataFrame) -> DataFrame:
+    """Merge readings into the stored history, which is partitioned by day.
+
+    Another run on the same day replaces older readings of that day and keeps those that it lacks.
+    """
+    history = daily_snapshot(store.read("stock_history"), last_readings(stock_levels), ["loc_id", "variant_id"],
+                             [F.col(c).desc_nulls_last() for c in STOCK_ORDER])
+    # Gathers each day's rows in few files, and splits days that are too large for one task.
+    store.write("stock_history", history.hint("rebalance", "snapshot_date"), partition_by=["snapshot_date"])
+    return store.read("stock_history").select(*SNAPSHOT_COLUMNS)
 
 
 def inventory_balance_daily(history: DataFrame, shop_products: DataFrame) -> DataFrame:
@@ -180,9 +198,10 @@ def build_stock_by_variant(spark: SparkSession, tables: str) -> DataFrame:
     return stock_by_variant(RawTables(spark, tables).stock_levels)
 
 
-def build_snapshot_stock_daily(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily stock history from all readings."""
-    return snapshot_stock_daily(RawTables(spark, tables).stock_levels)
+def build_snapshot_stock_daily(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
+    """Stock readings merged into the daily history; a fresh store is made when none is named."""
+    store = TableStore(spark, store_root or scratch_path(spark, "stock"))
+    return record_stock(store, RawTables(spark, tables).stock_levels)
 
 
 def build_inventory_balance_daily(spark: SparkSession, tables: str) -> DataFrame:

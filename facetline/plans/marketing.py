@@ -113,8 +113,8 @@ def _label(code: F.Column, labels: dict[str, str]) -> F.Column:
     return F.coalesce(F.element_at(mapping, F.upper(code)), F.lit(UNKNOWN_LABEL))
 
 
-def ad_segments(performance: DataFrame) -> DataFrame:
-    """Segment labels on daily ad rows (no aggregation).
+def ad_segments(performance: DataFrame, channel: str = PLATFORMS[0]) -> DataFrame:
+    """Segment labels on daily ad rows (no aggregation); ``channel`` names the platform that reported them.
 
     Price segment, objective and region come from the campaign name's codes,
     the audience from the ad set name's first code and the age range from its
@@ -124,6 +124,7 @@ def ad_segments(performance: DataFrame) -> DataFrame:
     return performance.select(
         "date", "ad_id", "adset_id", "campaign_id", "ad_name", "adset_name", "campaign_name",
         _label(name_part("campaign_name", "_", 1), PRICE_SEGMENTS).alias("price_segment"),
+        F.lit(channel).alias("channel"),
         _label(name_part("campaign_name", "_", 2), OBJECTIVES).alias("ad_objective"),
         _label(name_part("campaign_name", "_", 3), REGIONS).alias("ad_region"),
         _label(name_part("adset_name", "_", 1), AUDIENCES).alias("audience_type"),
