@@ -11,8 +11,9 @@ any group ends up small without losing a pair.  Each task hands on a chain of li
 sees, never all pairs; the clusters are then joined by alternating star contractions.
 
 A text without words has the fingerprint zero and links like any other.  A null text counts as empty.  Rows
-are fingerprinted one by one, so repeated rows share a group; null ids join groups without naming them.  An
-empty table gives no rows.
+are fingerprinted one by one, so repeated rows share a group; null ids join groups without naming them.  Which
+row of a group stays is settled by row, not by id, so other texts without an id or under the same id stay too.
+An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -48,15 +49,20 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
     return int(np.packbits(2 * totals > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle: int = SHINGLE, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Each document's id and fingerprint, the latter as a signed number."""
+def fingerprints(documents: DataFrame, shingle: int = SHINGLE, id_column: str = "doc_id", text_column: str = "text",
+                 numbered: bool = False) -> DataFrame:
+    """Each document's id and fingerprint, the latter as a signed number; ``numbered`` passes on the column ``row``."""
+    schema = "doc_id long, print long" + ", row long" * numbered
+
     def start():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = [fingerprint(t or b"", shingle) for t in batch.column(1).to_pylist()]
-            return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "print"])
+            return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(found, np.uint64).view(np.int64)), *batch.columns[2:]],
+                                              [x.split()[0] for x in schema.split(", ")])
         return apply
 
-    return arrays.map_texts(arrays.id_and_text(documents, id_column, text_column), start, "doc_id long, print long")
+    texts = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("binary"), *["row"] * numbered)
+    return arrays.map_texts(texts, start, schema)
 
 
 def join_trie(prints: np.ndarray, group: np.ndarray, max_bits: int = MAX_BITS) -> tuple[np.ndarray, np.ndarray]:
@@ -203,23 +209,30 @@ def connect(links: DataFrame) -> DataFrame:
         before = state
 
 
+def with_roots(distinct: DataFrame, max_bits: int, limit: int) -> DataFrame:
+    """Distinct fingerprints (``print``) with the least one that links lead to as ``root``."""
+    roots = connect(links(distinct.select("print"), max_bits, limit))
+    return distinct.join(roots, F.col("print") == F.col("member"), "left").select(*distinct.columns, F.coalesce("root", "print").alias("root"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS,
                     id_column: str = "doc_id", text_column: str = "text", limit: int = GROUP_LIMIT) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the least id of all documents that links lead to."""
     prints = stage_table(fingerprints(documents, shingle, id_column, text_column), "fingerprints")
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("least"))
-    roots = connect(links(distinct.select("print"), max_bits, limit))
-    of_print = distinct.join(roots, F.col("print") == F.col("member"), "left").select(
-        "print", "least", F.coalesce("root", "print").alias("root"))
+    of_print = with_roots(prints.groupBy("print").agg(F.min("doc_id").alias("least")), max_bits, limit)
     of_root = of_print.groupBy("root").agg(F.min("least").alias("component_id"))
     named = of_print.join(of_root, "root").select("print", "component_id")
     return prints.join(named, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_first(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, id_column: str = "doc_id",
-               text_column: str = "text") -> DataFrame:
-    """One document of each group, that with the least id, with all its columns; one row of those that repeat its id."""
-    groups = near_duplicates(documents, shingle, max_bits, id_column, text_column)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    kept = documents.join(first, documents[id_column].cast("long").eqNullSafe(F.col("first_id")), "left_semi")
-    return kept.dropDuplicates([id_column])
+               text_column: str = "text", limit: int = GROUP_LIMIT) -> DataFrame:
+    """One row of each group with all its columns: that with the least id, or any if none has an id."""
+    # Row numbers hold only once they are written: a second run of the plan may deal rows differently.
+    numbered = stage_table(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+    document = F.col("document")
+    texts = numbered.select("row", document[id_column].alias("doc_id"), document[text_column].alias("text"))
+    prints = stage_table(fingerprints(texts, shingle, numbered=True), "fingerprints")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    first = with_roots(prints.groupBy("print").agg(least), max_bits, limit).groupBy("root").agg(F.min("first").alias("first"))
+    return numbered.join(first.select("first.row"), "row", "left_semi").select("document.*")

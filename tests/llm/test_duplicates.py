@@ -108,3 +108,12 @@ def test_first_of_each_group_stays_once(spark):
     assert kept.columns == documents.columns
     assert sorted(r.doc_id for r in kept.collect()) == [3, 7]
     assert simhash.keep_first(documents.limit(0)).count() == 0
+
+
+def test_different_texts_stay_without_an_id_and_under_one_id(spark):
+    # Texts made up for the test: "far" ones are near-duplicates of nothing else.
+    far = [" ".join(f"{name}{n}" for n in range(40)) for name in ("oak", "elm", "fir", "ash", "yew")]
+    rows = [(None, far[0]), (None, far[1]), (None, far[1]), (None, far[2]), (4, far[2]), (6, far[3]), (6, far[4]), (6, far[4]), (None, None), (None, "")]
+    documents = spark.createDataFrame([(i, t, None, "clash") for i, t in rows], SCHEMA).repartition(3)
+    kept = [(r.doc_id, r.text or "") for r in simhash.keep_first(documents).collect()]
+    assert sorted(kept, key=str) == sorted([(None, far[0]), (None, far[1]), (4, far[2]), (6, far[3]), (6, far[4]), (None, "")], key=str)
