@@ -4,9 +4,9 @@ The patterns find e-mail addresses, IP addresses, payment cards and internationa
 Every other word or group of words with a digit or an at sign is a candidate.  Patterns' finds and
 candidates of a document are the nodes of a random field: neighbours in the text are linked in a
 chain, and distant nodes that are alike (the same last digits, the same mailbox) by skip edges, so
-that a number given in full once is recognised where it comes back without its prefix.  Loopy
-belief propagation lets the nodes of each document agree on their labels; the finds of the patterns
-keep theirs.
+that a number given in full once is recognised wherever it comes back without its prefix.  Loopy
+belief propagation lets the nodes of each document agree on their labels, for as long as that takes;
+the finds of the patterns keep theirs.
 
 The field's weights are fitted by pseudo-likelihood on at most ``SAMPLE_DOCUMENTS`` documents, labelled by
 the patterns.  Each find comes a second time in a bare form, and once with other digits as a
@@ -35,7 +35,9 @@ LABELS = ("none", *KINDS)
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_LENGTH = 20_000
 FIT_STEPS, RATE, PENALTY = 400, 0.5, 1e-3
-ROUNDS, DAMPING = 20, 0.5
+DAMPING, SETTLED = 0.5, 1e-4
+# Rounds, besides one for each node of a document, before its messages take smaller steps.
+PATIENCE = 100
 # Words between two candidates that still count as neighbours.
 NEAR = 5
 ALIKE_DIGITS = 7
@@ -153,24 +155,29 @@ def build_nodes(texts: list[bytes], marked: list[list[tuple[int, int]]], finds:
     """Nodes and edges of all documents; ``marked`` are the words with a digit or an at sign."""
     document, spans, labels, features, pairs, skip = [], [], [], [], [], []
     for row, (text, words, found) in enumerate(zip(texts, marked, finds)):
-        nodes = [(a, b, 0) for a, b in candidates(text, words, found)] + [(a, b, LABELS.index(k)) for k, a, b in found]
+        nodes = sorted([(a, b, 0) for a, b in candidates(text, words, found)] + [(a, b, LABELS.index(k)) for k, a, b in found])
+        keys = [likeness(text[a:b]) for a, b, _ in nodes]
+        sure: dict[bytes, int] = {}
+        for n, (key, (_, _, label)) in enumerate(zip(keys, nodes), len(spans)):
+            if label:
+                sure.setdefault(key, n)
         seen: dict[bytes, int] = {}
-        for n, (a, b, label) in enumerate(sorted(nodes)):
+        alike: set[tuple[int, int]] = set()
+        for n, (key, (a, b, label)) in enumerate(zip(keys, nodes)):
             here, mention = len(spans), text[a:b]
             if n and text[spans[-1][1]:a][:200].count(b" ") <= NEAR and a - spans[-1][1] < 200:
                 pairs.append((here - 1, here))
                 skip.append(False)
-            key = likeness(mention)
             if len(key) >= 4:
-                # Each mention is tied to the last one like it; belief travels along.
-                if key in seen:
-                    pairs.append((seen[key], here))
-                    skip.append(True)
+                # Each mention is tied to the last one like it, and to the first find like it, however far away.
+                alike |= {(min(n, here), max(n, here)) for n in (seen.get(key, here), sure.get(key, here)) if n != here}
                 seen[key] = here
             document.append(row)
             spans.append((a, b))
             labels.append(label)
             features.append(describe(mention))
+        pairs += sorted(alike)
+        skip += [True] * len(alike)
     return Nodes(np.array(document, np.int64), spans, np.array(labels, np.int64), np.array(features, float).reshape(-1, len(describe(b""))),
                  np.array(pairs, np.int64).reshape(-1, 2), np.array(skip, bool))
 
@@ -213,27 +220,35 @@ def fit_field(nodes: Nodes) -> Field:
 
 
 def infer(field: Field, nodes: Nodes) -> np.ndarray:
-    """Belief in each label of each node after loopy message passing; labelled nodes are sure."""
+    """Belief in each label of each node once the messages of its document have settled; labelled nodes are sure."""
     scores = nodes.features @ field.unary
     known = nodes.label > 0
     scores[known] = -50.0
     scores[known, nodes.label[known]] = 0.0
-    source, target = np.concatenate((nodes.pairs, nodes.pairs[:, ::-1])).T if len(nodes.pairs) else (nodes.pairs[:, 0],) * 2
+    source, target = np.concatenate((nodes.pairs, nodes.pairs[:, ::-1])).T
     tables = field.tables(nodes.skip)
     tables = np.concatenate((tables, tables.transpose(0, 2, 1)))
     back = np.roll(np.arange(len(source)), len(nodes.pairs))
     messages = np.zeros((len(source), len(LABELS)))
-    for _ in range(ROUNDS if len(source) else 0):
+    # A message crosses a document in fewer rounds than it has nodes.  Messages that still move after that swing
+    # to and fro, and ever smaller steps settle them.
+    patience = PATIENCE + np.bincount(nodes.document)
+    # Nothing changes a labelled node, so no messages go there.
+    live, rounds = np.flatnonzero(~known[target]), 0
+    while len(live):
         belief = scores.copy()
-        np.add.at(belief, target, messages)
-        sent = (belief[source] - messages[back])[:, :, None] + tables
+        np.add.at(belief, target[live], messages[live])
+        sent = (belief[source[live]] - messages[back[live]])[:, :, None] + tables[live]
         top = sent.max(1)
         new = top + np.log(np.exp(sent - top[:, None]).sum(1))
         new -= new.max(1, keepdims=True)
-        change = np.abs(new - messages).max()
-        messages = DAMPING * messages + (1 - DAMPING) * new
-        if change < 1e-4:
-            break
+        document = nodes.document[target[live]]
+        step = (1 - DAMPING) * 0.5 ** (rounds // patience[document])
+        change = step[:, None] * (new - messages[live])
+        messages[live] += change
+        moved = np.zeros(len(patience))
+        np.maximum.at(moved, document, np.abs(change).max(1))
+        live, rounds = live[moved[document] >= SETTLED], rounds + 1
     np.add.at(scores, target, messages)
     return softmax(scores)
 
