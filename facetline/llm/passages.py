@@ -39,7 +39,7 @@ def word_symbols(column: pa.Array):
     return (lambda a, b: words[a:b]), bounds
 
 
-def compare_extensions(data, edges, doc, start, share, shares):
+def compare_extensions(data, edges, doc):
     """Extensions of anchors that a document with a smaller id has too, for ``seeds.compare_pieces``."""
     words, edges = data.view(np.uint64), edges // 8
     count = np.diff(edges) - WINDOW + 1
@@ -47,9 +47,6 @@ def compare_extensions(data, edges, doc, start, share, shares):
     piece = np.repeat(np.arange(len(count)), count)
     prefixes = arrays.prefix_hashes(words)
     keys = arrays.span_hashes(prefixes, places, places + WINDOW)
-    if shares.max(initial=1) > 1:
-        mine = keys % shares[piece].astype(np.uint64) == share[piece].astype(np.uint64)
-        keys, places, piece = keys[mine], places[mine], piece[mine]
     # Pieces ascend by document, so the first of equal extensions has the smallest id.
     same, new = arrays.repeats(keys)
     if not len(same):

@@ -10,8 +10,9 @@ stretches, about one for every thirty symbols, are all that is shuffled:
 2. ``sift``: equal stretches meet at their seed.  Again all but the earliest are repeats.
    Where different stretches share a seed, some of their windows may still be equal: they are *open*.
 3. ``open_pieces``: the symbols of open stretches are fetched from their documents and meet at
-   their seed, where the operator compares them window by window.  A seed with very many open
-   stretches is dealt to several tasks, each of which settles a share of the windows.
+   their seed, where the operator compares them window by window.  Where a seed has very many open
+   stretches, each of their windows goes its own way instead, as a hash without its symbols, and
+   equal ones meet there.  What is sent grows with the number of stretches, not with its square.
 
 No task gets more than one row for each block of input and different stretch at a seed, so a text
 copied to a third of all documents burdens nobody.
@@ -31,7 +32,7 @@ from facetline.llm import arrays
 PLACE_BITS = 21
 CHUNK = 1 << 20
 HELD_STRETCHES = 1_000_000
-# Open stretches of one seed that one task compares.
+# Open stretches of one seed that are compared together.
 OPEN_LIMIT = 50_000
 NO_ID = -(1 << 63)
 
@@ -124,32 +125,34 @@ def sure_repeats(new: np.ndarray, doc: np.ndarray, start: np.ndarray, within: bo
     return (~same if within else other), same & ~new
 
 
+def earliest(held: list[tuple], within: bool) -> Iterator[pa.RecordBatch]:
+    """Empties ``held`` (document, start, count, seed, content): repeats for certain, then what goes on to other tasks."""
+    doc, start, count, seeds, content = map(np.concatenate, zip(*held))
+    held.clear()
+    order = np.lexsort((start, doc, content))
+    doc, start, count, seeds, content = (x[order] for x in (doc, start, count, seeds, content))
+    new = np.ones(len(doc), bool)
+    new[1:] = content[1:] != content[:-1]
+    repeat, again = sure_repeats(new, doc, start, within)
+    if repeat.any():
+        yield repeat_rows(doc[repeat], start[repeat], count[repeat])
+    left = ~repeat & ~again
+    yield rows(np.ones(left.sum(), np.int8), doc[left], start[left], count[left], seeds[left], content[left])
+
+
 def stretches(documents: DataFrame, symbols: Callable, window: int, seed: int, within: bool) -> DataFrame:
     """Step 1.  ``symbols(column)`` gives the hashes of a column's symbols, as ``find_stretches`` takes them."""
     def run(batches):
         held: list[tuple] = []
 
-        def settle() -> Iterator[pa.RecordBatch]:
-            doc, start, count, seeds, content = map(np.concatenate, zip(*held))
-            held.clear()
-            order = np.lexsort((start, doc, content))
-            doc, start, count, seeds, content = (x[order] for x in (doc, start, count, seeds, content))
-            new = np.ones(len(doc), bool)
-            new[1:] = content[1:] != content[:-1]
-            repeat, again = sure_repeats(new, doc, start, within)
-            if repeat.any():
-                yield repeat_rows(doc[repeat], start[repeat], count[repeat])
-            left = ~repeat & ~again
-            yield rows(np.ones(left.sum(), np.int8), doc[left], start[left], count[left], seeds[left], content[left])
-
         for batch in batches:
             for part in arrays.slices(batch, 1):
                 text, *found = find_stretches(*symbols(part.column(1)), window, seed)
                 held.append((part.column(0).to_numpy()[text], *found))
                 if sum(len(x[0]) for x in held) >= HELD_STRETCHES:
-                    yield from settle()
+                    yield from earliest(held, within)
         if held:
-            yield from settle()
+            yield from earliest(held, within)
 
     return documents.mapInArrow(run, ROWS)
 
@@ -195,61 +198,99 @@ def sift(found: DataFrame, within: bool) -> DataFrame:
     return placed.mapInArrow(run, ROWS)
 
 
-def open_pieces(documents: DataFrame, sifted: DataFrame, flat: Callable, window: int) -> DataFrame:
+def open_pieces(documents: DataFrame, sifted: DataFrame, flat: Callable, window: int, within: bool) -> DataFrame:
     """Step 3: the symbols of every open stretch, at the task that compares its seed's stretches.
 
     ``flat(column)`` gives all symbols of a column as one array and the number of symbols before each text.
+    Windows of crowded seeds come without symbols, at the task of their hash; of equal ones in one task only the
+    earliest goes on, and the others are repeats.
     """
     asked = sifted.where(F.col("kind") == OPEN).select("doc_id", "start", "count", "seed")
-    crowded = asked.groupBy("seed").agg(F.ceil(F.count("*") / OPEN_LIMIT).alias("shares")).where("shares > 1")
+    crowded = asked.groupBy("seed").count().where(F.col("count") > OPEN_LIMIT).select("seed", F.lit(True).alias("crowded"))
     asked = asked.join(crowded, "seed", "left").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "count", "seed", F.coalesce("shares", F.lit(1)).alias("shares"))).alias("asked"))
+        F.collect_list(F.struct("start", "count", "seed", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("asked"))
 
     def cut(batches):
+        held: list[tuple] = []
+
+        def alone() -> Iterator[pa.RecordBatch]:
+            for found in earliest(held, within):
+                kind, doc, start, count, seeds, _ = found.columns
+                yield pa.RecordBatch.from_arrays([kind, seeds, doc, start, count, pa.nulls(len(found), pa.binary())], names)
+
         for batch in batches:
             for part in arrays.slices(batch, 1):
                 symbols, bounds = flat(part.column(1))
                 lists = part.column(2)
                 row = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
-                start, count, seeds, shares = (x.to_numpy() for x in lists.flatten().flatten())
+                start, count, seeds, crowded = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
                 fits = bounds[row] + start + count + window - 1 <= bounds[row + 1]
-                row, start, count, seeds, shares = (x[fits] for x in (row, start, count, seeds, shares))
-                size = (count + window - 1) * symbols.itemsize
-                data = symbols[arrays.ragged(bounds[row] + start, count + window - 1)]
-                edges = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
-                pieces = pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(edges), pa.py_buffer(data)])
-                yield pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(shares), pa.array(part.column(0).to_numpy()[row]),
-                                                  pa.array(start), pieces], ["seed", "shares", "doc_id", "start", "piece"])
+                doc = part.column(0).to_numpy()[row]
+                for some in (fits & ~crowded, fits & crowded):
+                    if not some.any():
+                        continue
+                    first, length = (bounds[row] + start)[some], (count + window - 1)[some]
+                    data = symbols[arrays.ragged(first, length)]
+                    edges = np.concatenate(([0], np.cumsum(length)))
+                    if crowded[some][0]:
+                        places = arrays.ragged(edges[:-1], count[some])
+                        prefixes = arrays.prefix_hashes(arrays.BYTE_VALUES[data] if data.itemsize == 1 else data)
+                        keys = arrays.span_hashes(prefixes, places, places + window).view(np.int64)
+                        held.append((np.repeat(doc[some], count[some]), arrays.ragged(start[some], count[some]), np.ones(len(keys), np.int64), keys, keys))
+                        continue
+                    pieces = pa.BinaryArray.from_buffers(pa.binary(), len(first), [
+                        None, pa.py_buffer((edges * symbols.itemsize).astype(np.int32)), pa.py_buffer(data)])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(first), np.int8)), *map(pa.array, (
+                        seeds[some], doc[some], start[some], count[some])), pieces], names)
+                if sum(len(x[0]) for x in held) >= HELD_STRETCHES:
+                    yield from alone()
+        if held:
+            yield from alone()
 
-    pieces = documents.join(asked, "doc_id", "left").where("asked is not null").select("doc_id", "text", "asked").mapInArrow(
-        cut, "seed long, shares long, doc_id long, start long, piece binary")
-    dealt = pieces.select("*", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
-    return dealt.repartition("seed", "share").sortWithinPartitions("seed", "share")
+    schema = "kind byte, seed long, doc_id long, start long, count long, piece binary"
+    names = [x.split()[0] for x in schema.split(", ")]
+    pieces = documents.join(asked, "doc_id", "left").where("asked is not null").select("doc_id", "text", "asked").mapInArrow(cut, schema)
+    return pieces.repartition("seed").sortWithinPartitions("seed")
 
 
-def compare_pieces(pieces: DataFrame, compare: Callable, limit: int = 4_000_000) -> DataFrame:
+def compare_pieces(pieces: DataFrame, compare: Callable, within: bool, limit: int = 4_000_000) -> DataFrame:
     """Windows of open stretches that are repeats, as (doc_id, start, count).
 
-    ``compare(data, edges, doc, start, share, shares)`` gets whole seeds, their pieces ordered by document and
-    start, and returns the piece and the place in it of each repeated window.
+    ``compare(data, edges, doc)`` gets whole seeds, their pieces ordered by document and start, and returns the
+    piece and the place in it of each repeated window.
     """
     def run(batches):
         held: list[pa.RecordBatch] = []
         size = 0
 
-        def settle(table: pa.Table) -> pa.RecordBatch:
-            doc, start, shares, share = (table.column(n).to_numpy() for n in ("doc_id", "start", "shares", "share"))
-            order = np.lexsort((start, doc))
+        def found(*columns: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(list(map(pa.array, merged(*columns))), ["doc_id", "start", "count"])
+
+        def settle(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            kind, seeds, doc, start, count = (table.column(n).to_numpy() for n in range(5))
+            if (kind == REPEAT).any():
+                yield found(*(x[kind == REPEAT] for x in (doc, start, count)))
+            alone = table.column("piece").is_null().to_numpy()
+            order = np.flatnonzero(alone & (kind == OPEN))
+            if len(order):
+                order = order[np.lexsort((start[order], doc[order], seeds[order]))]
+                new = np.ones(len(order), bool)
+                new[1:] = seeds[order[1:]] != seeds[order[:-1]]
+                repeat = order[sure_repeats(new, doc[order], start[order], within)[0]]
+                yield found(doc[repeat], start[repeat], count[repeat])
+            order = np.flatnonzero(~alone)
+            if not len(order):
+                return
+            order = order[np.lexsort((start[order], doc[order]))]
             # A document given twice is no repeat of itself.
-            keys = np.stack([table.column("seed").to_numpy(), share, doc, start])[:, order]
+            keys = np.stack([seeds, doc, start])[:, order]
             fresh = np.ones(len(order), bool)
             fresh[1:] = (keys[:, 1:] != keys[:, :-1]).any(0)
             order = order[fresh]
             edges, data = arrays.text_bytes(table.column("piece").take(pa.array(order)))
-            doc, start, share, shares = (x[order] for x in (doc, start, share, shares))
-            piece, at = compare(data, edges, doc, start, share, shares)
-            return pa.RecordBatch.from_arrays(list(map(pa.array, merged(doc[piece], start[piece] + at, np.ones(len(at), np.int64)))),
-                                              ["doc_id", "start", "count"])
+            doc, start = doc[order], start[order]
+            piece, at = compare(data, edges, doc)
+            yield found(doc[piece], start[piece] + at, np.ones(len(at), np.int64))
 
         for batch in batches:
             held.append(batch)
@@ -257,14 +298,13 @@ def compare_pieces(pieces: DataFrame, compare: Callable, limit: int = 4_000_000)
             if size > limit:
                 table = pa.Table.from_batches(held)
                 seeds = table.column("seed").to_numpy()
-                share = table.column("share").to_numpy()
-                last = int(np.flatnonzero((seeds != seeds[-1]) | (share != share[-1]))[-1]) + 1 if (seeds[0], share[0]) != (seeds[-1], share[-1]) else 0
+                last = int(np.flatnonzero(seeds != seeds[-1])[-1]) + 1 if seeds[0] != seeds[-1] else 0
                 if last:
-                    yield settle(table.slice(0, last))
+                    yield from settle(table.slice(0, last))
                 held = table.slice(last).to_batches()
                 size = sum(x.nbytes for x in held)
         if held:
-            yield settle(pa.Table.from_batches(held))
+            yield from settle(pa.Table.from_batches(held))
 
     return pieces.mapInArrow(run, "doc_id long, start long, count long")
 
@@ -277,7 +317,7 @@ def repeated_windows(documents: DataFrame, stage: Callable, symbols: Callable, f
     """
     named = documents.where(F.col("doc_id") != NO_ID)
     sifted = stage(sift(stretches(named, symbols, window, seed, within), within), "stretches")
-    compared = compare_pieces(open_pieces(documents, sifted, flat, window), compare)
+    compared = compare_pieces(open_pieces(documents, sifted, flat, window, within), compare, within)
     repeats = sifted.where(F.col("kind") == REPEAT).select("doc_id", "start", "count").unionByName(compared)
     return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
 

@@ -99,14 +99,10 @@ def repeated_suffixes(data: np.ndarray, places: np.ndarray, depth: int = WINDOW)
     return np.concatenate(found) if found else places[:0]
 
 
-def compare_suffixes(data, edges, doc, start, share, shares):
+def compare_suffixes(data, edges, doc):
     """Windows of the pieces that repeat an earlier one, for ``seeds.compare_pieces``."""
     count = np.diff(edges) - WINDOW + 1
     places = arrays.ragged(edges[:-1], count)
-    if shares.max(initial=1) > 1:
-        words = eight_bytes(data)
-        mine = arrays.mixed(words[places] + arrays.mixed(words[places + WINDOW - 8])) % np.repeat(shares, count).astype(np.uint64)
-        places = places[mine == np.repeat(share, count).astype(np.uint64)]
     found = repeated_suffixes(data, places)
     piece = np.searchsorted(edges, found, "right") - 1
     return piece, found - edges[piece]

@@ -51,6 +51,18 @@ def test_repeats_match_plain_search_also_when_crowded_seeds_are_shared_out(spark
     assert found == plain_passages(given)
 
 
+def test_what_is_sent_for_a_common_phrase_grows_with_its_documents(spark, monkeypatch):
+    monkeypatch.setattr(seeds, "OPEN_LIMIT", 10)
+    sent, compare = [], seeds.compare_pieces
+    monkeypatch.setattr(seeds, "compare_pieces", lambda pieces, *rest: sent.append(pieces.count()) or compare(pieces, *rest))
+    phrase = " ".join(f"common{n}" for n in range(52))
+    for count in (100, 400):
+        given = {n: " ".join([*(f"a{n}x{k}" for k in range(20)), phrase, *(f"b{n}x{k}" for k in range(20))]) for n in range(count)}
+        documents = spark.createDataFrame(list(given.items()), "doc_id long, text string")
+        assert {r.doc_id: tuple(r)[1:] for r in passages.repeated_passages(documents).collect()} == plain_passages(given)
+    assert sent[1] < 5 * sent[0]
+
+
 def test_repeated_rows_and_missing_ids_lose_nothing(spark):
     text = " ".join(f"word{n}" for n in range(120))
     documents = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (None, None)], "doc_id long, text string")
