@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from facetline.llm import contamination, packing, passages, personal, repetition, secrets, simhash, suffixes, token_files, urls
+from facetline.llm import (centroids, contamination, neighbours, packing, passages, personal, repetition, resampling, secrets, simhash, suffixes,
+                           token_files, urls)
 from facetline.session import scratch_path
 
 
@@ -62,3 +64,18 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     return urls.judge_pages(read(spark, tables_dir, "pages"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding vector, with its distance and the sums of distances."""
+    return centroids.cluster_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document towards the benchmark's texts, and the rank of those drawn."""
+    return resampling.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one."""
+    return neighbours.nearest(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
