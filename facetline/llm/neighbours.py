@@ -57,8 +57,8 @@ def turned(vectors: np.ndarray, flips: np.ndarray) -> np.ndarray:
         out *= flip
         step = 1
         while step < out.shape[1]:
-            pairs = out.reshape(len(out), -1, 2, step)
-            out = np.stack((pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]), 2).reshape(len(out), -1)
+            pairs = out.reshape(len(out), out.shape[1] // (2 * step), 2, step)
+            out = np.stack((pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]), 2).reshape(out.shape)
             step *= 2
     return out
 
