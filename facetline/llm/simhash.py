@@ -23,6 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from facetline.llm import arrays
 from facetline.session import stage_table
@@ -50,18 +51,18 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE, id_column: str = "doc_id", text_column: str = "text",
-                 numbered: bool = False) -> DataFrame:
-    """Each document's id and fingerprint, the latter as a signed number; ``numbered`` passes on the column ``row``."""
-    schema = "doc_id long, print long" + ", row long" * numbered
+                 placed: bool = False) -> DataFrame:
+    """Each document's id and fingerprint, the latter as a signed number; ``placed`` passes on the column ``row``."""
+    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"), *["row"] * placed)
+    schema = StructType([StructField("doc_id", LongType()), StructField("print", LongType()), *texts.schema.fields[2:]])
 
     def start():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = [fingerprint(t or b"", shingle) for t in batch.column(1).to_pylist()]
             return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(found, np.uint64).view(np.int64)), *batch.columns[2:]],
-                                              [x.split()[0] for x in schema.split(", ")])
+                                              schema.names)
         return apply
 
-    texts = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("binary"), *["row"] * numbered)
     return arrays.map_texts(texts, start, schema)
 
 
@@ -226,13 +227,21 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int
 
 
 def keep_first(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, id_column: str = "doc_id",
-               text_column: str = "text", limit: int = GROUP_LIMIT) -> DataFrame:
-    """One row of each group with all its columns: that with the least id, or any if none has an id."""
-    # Row numbers hold only once they are written: a second run of the plan may deal rows differently.
-    numbered = stage_table(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+               text_column: str = "text", limit: int = GROUP_LIMIT, in_files: bool = False) -> DataFrame:
+    """One row of each group with all its columns: that with the least id, or any if none has an id.
+
+    Rows are told apart by a number.  With ``in_files``, for documents just read from files, their place there serves;
+    other documents are written once, as a second run of their plan may number them differently.
+    """
+    if in_files:
+        place = F.struct("_metadata.file_path", "_metadata.row_index")
+        rows = documents.select(place.alias("row"), F.struct(*documents.columns).alias("document"))
+    else:
+        rows = stage_table(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
     document = F.col("document")
-    texts = numbered.select("row", document[id_column].alias("doc_id"), document[text_column].alias("text"))
-    prints = stage_table(fingerprints(texts, shingle, numbered=True), "fingerprints")
+    texts = rows.select("row", document[id_column].alias("doc_id"), document[text_column].alias("text"))
+    prints = stage_table(fingerprints(texts, shingle, placed=True), "fingerprints")
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
     first = with_roots(prints.groupBy("print").agg(least), max_bits, limit).groupBy("root").agg(F.min("first").alias("first"))
-    return numbered.join(first.select("first.row"), "row", "left_semi").select("document.*")
+    # Texts are dealt by row at every size: which rows stay is known for as many rows as there are texts.
+    return rows.join(first.select("first.row").hint("shuffle_hash"), "row", "left_semi").select("document.*")

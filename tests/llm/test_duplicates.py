@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from facetline.llm import passages, seeds, simhash, suffixes
+from facetline.session import stage_table
 from tests.llm.corpora import SCHEMA, odd_documents, texts, words_of
 
 
@@ -129,3 +130,11 @@ def test_different_texts_stay_without_an_id_and_under_one_id(spark):
     documents = spark.createDataFrame([(i, t, None, "clash") for i, t in rows], SCHEMA).repartition(3)
     kept = [(r.doc_id, r.text or "") for r in simhash.keep_first(documents).collect()]
     assert sorted(kept, key=str) == sorted([(None, far[0]), (None, far[1]), (4, far[2]), (6, far[3]), (6, far[4]), (None, "")], key=str)
+
+
+def test_rows_known_by_their_place_in_files_give_the_same_texts(spark):
+    documents = odd_documents(spark).unionByName(odd_documents(spark))
+    stored = stage_table(documents, "documents")
+    kept = simhash.keep_first(stored, in_files=True)
+    assert kept.columns == documents.columns
+    assert sorted(kept.collect(), key=str) == sorted(simhash.keep_first(documents).collect(), key=str)
