@@ -2,6 +2,10 @@
 
 Each stage takes all documents that its predecessor kept and is written to Parquet before the next
 reads it, so a lost executor costs tasks, not stages.
+
+A null or empty text has no words and goes with the first stage; an empty table stays empty.  Texts may
+have any length.  Repeated rows are copies of each other, of which one stays.  Documents without an id are kept
+like others.  Columns may have any names; the last stage alone returns columns of its own.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetline.llm import contamination, packing, personal, repetition, simhash
-from facetline.session import stage_table
+from facetline.session import passing_tables, remove_scratch, scratch_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    return simhash.keep_first(docs)
+    return simhash.keep_first(docs, in_files=bool(docs.inputFiles()))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents in ``sf_dir``; returns what the last one makes."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """All stages over the documents in ``sf_dir``; returns what the last one makes.
+
+    A stage's scratch tables, and the documents it read from its predecessor, go once its own result is written.
+    """
+    docs, read = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = stage_table(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        written = scratch_path(spark, name.replace(" ", "-"))
+        with passing_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(written)
+        if read:
+            remove_scratch(spark, read)
+        docs, read = spark.read.parquet(written), written
     return docs

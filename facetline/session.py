@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,9 +55,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+MADE: set[str] = set()
+"""Scratch folders that this process has made and not removed again."""
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for intermediate tables."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    MADE.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_path`` named in this process; any other path is refused."""
+    if path not in MADE:
+        raise ValueError(f"not a scratch folder of this process: {path}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    MADE.discard(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders made inside the block once it ends.
+
+    For blocks that write their result elsewhere: frames that still read a table staged inside can't be used afterwards.
+    """
+    before = set(MADE)
+    try:
+        yield
+    finally:
+        for path in MADE - before:
+            remove_scratch(spark, path)
 
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:
