@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import math
 import uuid
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -171,10 +172,10 @@ def item_parts(items: DataFrame, id_column: str, text_column: str, part_bytes: i
     items = items.select(F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("name"),
                          F.col(text_column).cast("binary").alias("text")).where("text is not null").distinct()
     total = items.agg(F.sum(F.length("text") + 16)).first()[0] or 0
-    count, context = max(1, math.ceil(total / part_bytes)), items.sparkSession.sparkContext
+    wanted, context = max(1, math.ceil(total / part_bytes)), items.sparkSession.sparkContext
     parts = []
-    for n in range(count):
-        rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(count)) == n).collect()
+    for n in range(wanted):
+        rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(wanted)) == n).collect()
         parts.append((uuid.uuid4().hex, context.broadcast(([r.name for r in rows], [bytes(r.text) for r in rows]))))
     return parts
 
@@ -196,10 +197,11 @@ def verdicts(hit: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def search_parts(documents: DataFrame, text: int, parts: list, finish, schema) -> DataFrame:
     """Search all parts, one after another, and end with ``finish(batch, hit, bounds, found)``.
 
-    Between parts a document carries its hit words and found items in two more columns.
+    Between parts a document carries its hit words and found items in two more columns, named unlike its own.
     """
-    width = len(documents.columns)
-    more = StructType([*documents.schema.fields, StructField("hit", ArrayType(LongType())), StructField("found", ArrayType(StringType()))])
+    width, taken = len(documents.columns), {c.lower() for c in documents.columns}
+    hits, items_found = (next(n for n in (name + "_" * k for k in count()) if n not in taken) for name in ("hit", "found"))
+    more = StructType([*documents.schema.fields, StructField(hits, ArrayType(LongType())), StructField(items_found, ArrayType(StringType()))])
     for n, (key, items) in enumerate(parts):
         last = n == len(parts) - 1
 
@@ -221,7 +223,7 @@ def search_parts(documents: DataFrame, text: int, parts: list, finish, schema) -
                 places = pa.ListArray.from_arrays(pa.array(np.searchsorted(at, bounds), pa.int32()),
                                                   pa.array(at - bounds[np.searchsorted(bounds, at, "right") - 1], pa.int64()))
                 names = pa.array([sorted(x) for x in found], pa.list_(pa.string()))
-                return pa.RecordBatch.from_arrays([*own.columns, places, names], [*own.schema.names, "hit", "found"])
+                return pa.RecordBatch.from_arrays([*own.columns, places, names], [*own.schema.names, hits, items_found])
             return apply
 
         documents = arrays.map_texts(documents, start, schema if last else more, text)
@@ -245,12 +247,12 @@ def contamination_report(documents: DataFrame, items: DataFrame, id_column: str
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, text_column: str = "text",
-                      item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+                      item_id: str = "item_id", item_text: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
     def finish(batch, hit, bounds, found):
         return batch.filter(pa.array(~verdicts(hit, bounds)[2]))
 
-    return search_parts(documents, documents.columns.index(text_column), item_parts(items, item_id, item_text),
+    return search_parts(documents, documents.columns.index(text_column), item_parts(items, item_id, item_text, part_bytes),
                         finish, documents.schema)
 
 

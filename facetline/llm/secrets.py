@@ -15,6 +15,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +37,11 @@ HEX_DIGITS = frozenset(b"0123456789abcdefABCDEF")
 # By class: its characters and the least entropy, in bits, of a window full of them.
 CLASSES = {"hex": (HEX_DIGITS, 3.0),
            "key": (frozenset(b"0123456789+/_=-abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"), 3.8)}
+# Letters as words have them: in one case, or with capitals only where a part of two letters or more begins.
+WORD = rb"(?:[a-z]+|[A-Z]+|[a-z]*(?:[A-Z]+[a-z]{2,})+[A-Z]*)"
 # Forms of harmless strings.
 ALLOWED = re.compile(
-    rb"[0-9]+|[A-Za-z]+|[A-Za-z]*[0-9]{1,4}|[A-Za-z]+(?:[-_/+=]+[A-Za-z]+)*[-_/+=]*"
+    rb"[0-9]+|" + WORD + rb"?[0-9]{1,4}|" + WORD + rb"(?:[-_/+=]+" + WORD + rb")*[-_/+=]*"
     rb"|[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}|/?(?:[a-z]+[0-9]{0,4}[-_/])*[a-z]+[0-9]{0,4}/?|[0-9/_=+-]+")
 HEX_BYTES = arrays.byte_table(b"0123456789abcdef")
 KEY_BYTES = arrays.byte_table(bytes(CLASSES["key"][0]))
@@ -67,11 +72,13 @@ def looks_random(text: bytes) -> bool:
     return any(peak_entropy(text, members) >= limit for members, limit in CLASSES.values())
 
 
-def long_runs(data: np.ndarray, offsets: np.ndarray, members: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of runs of at least ``least`` member bytes within one text."""
+def runs_by_text(data: np.ndarray, offsets: np.ndarray, members: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+    """Text, start and end of each run of at least ``least`` member bytes, in order."""
     starts, ends, _ = arrays.find_words(data, offsets, ~members)
     enough = ends - starts >= least
-    return starts[enough], ends[enough]
+    starts, ends = starts[enough], ends[enough]
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    return zip(rows.tolist(), (starts - offsets[rows]).tolist(), (ends - offsets[rows]).tolist())
 
 
 def find_secrets(column: pa.Array) -> list[tuple[bytes, list[Span]]]:
@@ -86,12 +93,17 @@ def find_secrets(column: pa.Array) -> list[tuple[bytes, list[Span]]]:
             spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= MIN_ASSIGNED]
         if b"AKIA" in text:
             spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
-    for kind, members, least in (("hex", HEX_BYTES, MIN_HEX), ("entropy", KEY_BYTES, WINDOW)):
-        starts, ends = long_runs(data, offsets, members, least)
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        for row, a, b in zip(rows.tolist(), (starts - offsets[rows]).tolist(), (ends - offsets[rows]).tolist()):
-            if kind == "hex" or looks_random(texts[row][a:b]) and not any(a < y and x < b for _, x, y in found[row]):
-                found[row].append((kind, a, b))
+    for row, a, b in runs_by_text(data, offsets, HEX_BYTES, MIN_HEX):
+        found[row].append(("hex", a, b))
+    known = None
+    for row, a, b in runs_by_text(data, offsets, KEY_BYTES, WINDOW):
+        if known != row:
+            # Of all spans that start before a place, the furthest end tells whether one reaches beyond it.
+            known, spans = row, sorted((x, y) for _, x, y in found[row])
+            starts, furthest = [x for x, _ in spans], list(accumulate((y for _, y in spans), max))
+        before = bisect_left(starts, b)
+        if not (before and furthest[before - 1] > a) and looks_random(texts[row][a:b]):
+            found[row].append(("entropy", a, b))
     return list(zip(texts, found))
 
 
