@@ -4,9 +4,8 @@ A loader lands every version of a record, in any order and possibly twice.
 Each resource declares its key, its version order (newest first), the fields
 a record must carry, and its incremental cursor. A load drops incomplete
 records, takes those after the stored cursor and those that landed since the
-last load (a record may arrive weeks after its update), merges them into the
-target on the key, writes a new table version and only then advances the
-cursor. A lost executor or a failed load therefore leaves the old version and
+last load (a record may arrive weeks after its update), merges them on the key into the
+parts of the target that they touch, and only then advances the cursor. A lost executor or a failed load therefore leaves the old version and
 the old cursor in place, and rerunning the load is harmless: the merge is
 idempotent, so replays and late pages never replace a newer version.
 """
@@ -27,6 +26,10 @@ from facetline.sources.tables import read_table
 
 # When a row reached the warehouse.
 LANDED = "_db_updated_at"
+# Column that names a stored row's part, the keys in a range of numbered ones, and the parts of tables with other keys.
+PART = "_part"
+PART_KEYS = 1_000_000
+HASH_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,18 @@ class Resource:
     required: tuple[str, ...]
     cursor: str | None = None
     error_flag: str | None = None
+    numbered: bool = False
+    """The key ends in a number that grows with time."""
+
+    def part(self) -> Column:
+        """The part of the table that a key belongs to.
+
+        Numbered keys are stored in ranges, so that a load, mostly of recent records, touches few of them.
+        """
+        if self.numbered:
+            number = F.regexp_extract(F.col(self.keys[0]).cast("string"), "([0-9]{1,18})$", 1).try_cast("long")
+            return F.coalesce(F.floor(number / PART_KEYS), F.lit(-1)).cast("long")
+        return F.pmod(F.xxhash64(*self.keys), F.lit(HASH_PARTS))
 
     def order_columns(self) -> list[Column]:
         return [F.col(c).desc_nulls_last() for c in self.order]
@@ -46,10 +61,10 @@ class Resource:
 
 # The resources of the raw warehouse: key, version order and required fields.
 STOREFRONT_ORDERS = Resource("shop_orders", ("id",), ("updated_at", "_db_updated_at"), ("id", "updated_at"),
-                             cursor="updated_at")
+                             cursor="updated_at", numbered=True)
 ERP_ORDERS = Resource("erp_orders", ("name",), ("modified", "_db_updated_at"), ("name", "modified"),
-                      cursor="modified")
-LEADS = Resource("leads", ("name",), ("modified", "_db_updated_at"), ("name", "modified"), cursor="modified")
+                      cursor="modified", numbered=True)
+LEADS = Resource("leads", ("name",), ("modified", "_db_updated_at"), ("name", "modified"), cursor="modified", numbered=True)
 STOCK_LEVELS = Resource("stock_levels", ("loc_id", "variant_id"),
                         ("_db_updated_at", "qty_onhand", "qty_available", "qty_commited", "qty_incoming"),
                         ("loc_id", "variant_id"))
@@ -125,16 +140,27 @@ def merge_batch(target: DataFrame | None, batch: DataFrame, res: Resource) -> Da
     return upsert(target, batch, list(res.keys), res.order_columns())
 
 
+def stored_table(store: TableStore, res: Resource) -> DataFrame | None:
+    """The resource's raw table, or None before the first load."""
+    table = store.read_parts(res.table, PART)
+    return None if table is None else table.drop(PART)
+
+
+def merge_stored(store: TableStore, res: Resource, records: DataFrame) -> None:
+    """Merge complete records into the parts of the raw table that they belong to."""
+    store.merge_parts(res.table, records.withColumn(PART, res.part()), PART, res.keys, lambda target, batch: merge_batch(target, batch, res))
+
+
 def ingest(store: TableStore, res: Resource, batch: DataFrame) -> DataFrame:
-    """Run one load: resume after the cursor, merge, write a version, advance the cursor."""
+    """Run one load: resume after the cursor, merge the touched parts, advance the cursor."""
     state = store.read_state(res.table)
     pending = pending_records(complete_records(check_error_flag(batch, res.error_flag), res), res, state)
-    merged = merge_batch(store.read(res.table), pending, res)
-    store.write(res.table, merged)
+    merge_stored(store, res, pending)
     advanced = next_state(pending, res, state)
     if advanced != state:
         store.write_state(res.table, advanced)
-    return store.read(res.table)
+    table = stored_table(store, res)
+    return pending if table is None else table
 
 
 def ingest_landed(spark: SparkSession, tables: str, res: Resource, store_root: str | None = None,

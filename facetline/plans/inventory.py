@@ -106,13 +106,14 @@ def snapshot_stock_daily(stock_levels: DataFrame) -> DataFrame:
 def record_stock(store: TableStore, stock_levels: DataFrame) -> DataFrame:
     """Merge readings into the stored history, which is partitioned by day.
 
-    Another run on the same day replaces older readings of that day and keeps those that it lacks.
+    Another run on the same day replaces older readings of that day and keeps those that it lacks; the files
+    of days without a new reading are neither read nor written.
     """
-    history = daily_snapshot(store.read("stock_history"), last_readings(stock_levels), ["loc_id", "variant_id"],
-                             [F.col(c).desc_nulls_last() for c in STOCK_ORDER])
-    # Gathers each day's rows in few files, and splits days that are too large for one task.
-    store.write("stock_history", history.hint("rebalance", "snapshot_date"), partition_by=["snapshot_date"])
-    return store.read("stock_history").select(*SNAPSHOT_COLUMNS)
+    keys, order = ["loc_id", "variant_id"], [F.col(c).desc_nulls_last() for c in STOCK_ORDER]
+    store.merge_parts("stock_history", last_readings(stock_levels), "snapshot_date", keys,
+                      lambda history, readings: daily_snapshot(history, readings, keys, order))
+    history = store.read_parts("stock_history", "snapshot_date")
+    return snapshot_stock_daily(stock_levels) if history is None else history.select(*SNAPSHOT_COLUMNS)
 
 
 def inventory_balance_daily(history: DataFrame, shop_products: DataFrame) -> DataFrame:

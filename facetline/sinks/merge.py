@@ -1,9 +1,10 @@
-"""Merges as pure DataFrame functions, plus a versioned Parquet table store.
+"""Merges as pure DataFrame functions, plus a Parquet table store.
 
 Parquet has no ``MERGE``; a merge is computed as a new DataFrame and written
 to a new version folder. The reader switches to it only after the write has
 committed, so a lost executor or a failed write never leaves a half table, and
-a path being read is never overwritten.
+a path being read is never overwritten. Tables that grow are merged part by part:
+a load reads and writes only the parts that its rows belong to.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -76,6 +77,12 @@ def daily_snapshot(history: DataFrame | None, current: DataFrame, keys: Sequence
     return upsert(history, current, [day_col, *keys], order)
 
 
+# Rows that one task writes into a part of a table.
+TASK_ROWS = 5_000_000
+# Folder name that Spark gives to a missing partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder.
 
@@ -127,6 +134,63 @@ class TableStore:
         self._append(f"{self._table_dir(name)}/_versions", version, "version")
         return version
 
+    def _live_parts(self, name: str) -> tuple[StructType | None, dict[str, str]]:
+        """Schema of a table in parts, and the load that wrote each part last."""
+        try:
+            loads = self.spark.read.schema("seq long, load string, schema string, parts array<string>").json(f"{self._table_dir(name)}/_loads")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None, {}
+        newest = loads.select("seq", "load", "schema", F.explode("parts").alias("part")).groupBy("part").agg(
+            F.max(F.struct("seq", "load", "schema")).alias("last")).collect()
+        if not newest:
+            return None, {}
+        schema = max((r["last"] for r in newest), key=lambda x: x["seq"])["schema"]
+        return StructType.fromJson(json.loads(schema)), {r["part"]: r["last"]["load"] for r in newest}
+
+    def _open_parts(self, name: str, schema: StructType, by: str, parts: dict[str, str]) -> DataFrame | None:
+        if not parts:
+            return None
+        root = self._table_dir(name)
+        paths = [f"{root}/{by}={part}/_load={load}" for part, load in sorted(parts.items())]
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
+
+    def read_parts(self, name: str, by: str) -> DataFrame | None:
+        """The table that ``merge_parts`` keeps, or None before the first load."""
+        schema, live = self._live_parts(name)
+        return None if schema is None else self._open_parts(name, schema, by, live)
+
+    def merge_parts(self, name: str, batch: DataFrame, by: str, keys: Sequence[str],
+                    merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Merge ``batch`` into the parts of the table that it touches; the files of all others stay as they are.
+
+        ``by`` is the column that names a row's part: a day, or a value that follows from the key, so that all
+        versions of a row meet in one part. ``merge`` gets the stored rows of the touched parts and the batch, and
+        must leave a row in each of them. New files go beside the old ones; readers follow the log of loads, which
+        is written last, so they see a load whole or not at all. Files that a load replaces are not deleted here:
+        someone may still read them, and only their owner knows how long to keep them.
+        """
+        part = F.coalesce(F.col(by).cast("string"), F.lit(NO_VALUE)).alias("part")
+        counts = {r["part"]: r["count"] for r in batch.groupBy(part).count().collect()}
+        if not counts:
+            return
+        schema, live = self._live_parts(name)
+        stored = None if schema is None else self._open_parts(name, schema, by, {p: live[p] for p in counts if p in live})
+        rows = max(counts.values())
+        if stored is not None:
+            rows += stored.groupBy(by).count().agg(F.max("count")).first()[0] or 0
+        merged = merge(stored, batch)
+        if schema is not None:
+            merged = merged.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in merged.columns])
+        load, tasks = uuid.uuid4().hex, max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        # A large part is written by several tasks.
+        share = F.pmod(F.xxhash64(*keys), F.lit(-(-rows // TASK_ROWS)))
+        merged.withColumn("_load", F.lit(load)).repartition(tasks, by, share).write.mode("append").partitionBy(by, "_load").parquet(self._table_dir(name))
+        entry = self.spark.createDataFrame([(time.time_ns(), load, merged.schema.json(), sorted(counts))],
+                                           "seq long, load string, schema string, parts array<string>")
+        entry.coalesce(1).write.mode("append").json(f"{self._table_dir(name)}/_loads")
+
     def read_state(self, name: str) -> dict:
         row = self._newest(f"{self._table_dir(name)}/_state", "seq long, state string")
         return {} if row is None else json.loads(row["state"])

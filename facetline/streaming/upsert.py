@@ -1,8 +1,8 @@
-"""Streaming upsert: a file stream merged into a versioned table per micro-batch.
+"""Streaming upsert: a file stream merged into a stored table per micro-batch.
 
 Replayed and late rows are absorbed by the merge, never dropped: no watermark
 or event-time cut-off applies. The stream's checkpoint commits a micro-batch
-only after ``foreachBatch`` has written the new table version, and the merge
+only after ``foreachBatch`` has merged it into the parts it touches, and the merge
 is idempotent, so a restart that replays the last batch changes nothing.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from facetline.plans.ingestion import Resource, merge_batch
+from facetline.plans.ingestion import Resource, complete_records, merge_stored, stored_table
 from facetline.sinks.merge import TableStore
 from facetline.sources.schemas import ddl
 
@@ -28,10 +28,10 @@ def landed_stream(spark: SparkSession, folder: str, table: str, max_files: int |
 
 def start_upsert(stream: DataFrame, store: TableStore, res: Resource, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Start merging ``stream`` into ``store``'s table of ``res``, one version per micro-batch."""
+    """Start merging ``stream`` into ``store``'s table of ``res``, one load per micro-batch."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.write(res.table, merge_batch(store.read(res.table), batch, res))
+        merge_stored(store, res, complete_records(batch, res))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -45,4 +45,5 @@ def run_upsert(spark: SparkSession, folder: str, store: TableStore, res: Resourc
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return store.read(res.table)
+    table = stored_table(store, res)
+    return spark.createDataFrame([], ddl(res.table)) if table is None else table

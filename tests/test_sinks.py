@@ -6,11 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from facetline.sinks.merge import daily_snapshot, delete_insert, replace_table, upsert
+from facetline.sinks.merge import TableStore, daily_snapshot, delete_insert, replace_table, upsert
 
 
 def rows(df, *cols):
-    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
+    return sorted((tuple(r) for r in df.select(*(cols or df.columns)).collect()), key=repr)
 
 
 def test_upsert_batch_wins_and_is_idempotent(spark):
@@ -51,3 +51,30 @@ def test_daily_snapshot_replaces_only_the_same_day(spark):
     current = spark.createDataFrame([(d2, 1, 60)], "snapshot_date date, k int, q int")
     out = daily_snapshot(history, current, ["k"], [F.lit(0)])
     assert rows(out, "snapshot_date", "k", "q") == sorted([(d1, 1, 5), (d2, 1, 60), (d2, 2, 7)], key=repr)
+
+
+def files(root):
+    return {str(p.relative_to(root)) for p in root.rglob("*.parquet")}
+
+
+def test_merging_parts_leaves_other_days_and_readers_alone(spark, tmp_path):
+    store, order = TableStore(spark, str(tmp_path)), [F.col("t").desc_nulls_last()]
+    days = [dt.date(2024, 1, n) for n in (1, 2, 3)]
+    merge = lambda target, batch: upsert(target, batch, ["k"], order)
+    load = lambda given, schema="day date, k int, t int": store.merge_parts("stock", spark.createDataFrame(given, schema), "day", ["k"], merge)
+    assert store.read_parts("stock", "day") is None
+    load([])
+    load([(days[0], 1, 1), (days[1], 2, 1), (None, 9, 1)])
+    before, old = files(tmp_path), store.read_parts("stock", "day")
+    load([(days[1], 2, 5), (days[1], 3, 1), (days[2], 4, 1)])
+    # New files lie in the touched days alone, and nothing that a reader may hold has gone.
+    added = files(tmp_path) - before
+    assert before <= files(tmp_path) and {x.split("/")[1] for x in added} == {"day=2024-01-02", "day=2024-01-03"}
+    assert rows(old) == rows(spark.createDataFrame([(days[0], 1, 1), (days[1], 2, 1), (None, 9, 1)], "day date, k int, t int"))
+    expected = [(days[0], 1, 1), (days[1], 2, 5), (days[1], 3, 1), (days[2], 4, 1), (None, 9, 1)]
+    assert rows(store.read_parts("stock", "day")) == sorted(expected, key=repr)
+    # A column that a later load brings is NULL elsewhere; one that it lacks stays.
+    load([(days[0], 1, 7, "new")], "day date, k int, t int, note string")
+    load([(days[0], 5, 7)])
+    found = {r.k: (r.t, r.note) for r in store.read_parts("stock", "day").collect()}
+    assert found == {1: (7, "new"), 2: (5, None), 3: (1, None), 4: (1, None), 5: (7, None), 9: (1, None)}
