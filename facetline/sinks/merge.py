@@ -25,7 +25,9 @@ def align(df: DataFrame, schema: StructType) -> DataFrame:
     cols = []
     for f in schema.fields:
         if f.name in df.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            # Equal types may differ in whether they allow NULLs, which no cast can change.
+            same = df.schema[f.name].dataType.simpleString() == f.dataType.simpleString()
+            cols.append(F.col(f.name) if same else F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
@@ -83,6 +85,10 @@ TASK_ROWS = 5_000_000
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _part_name(by: str) -> Column:
+    return F.coalesce(F.col(by).cast("string"), F.lit(NO_VALUE))
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder.
 
@@ -134,32 +140,36 @@ class TableStore:
         self._append(f"{self._table_dir(name)}/_versions", version, "version")
         return version
 
-    def _live_parts(self, name: str) -> tuple[StructType | None, dict[str, str]]:
-        """Schema of a table in parts, and the load that wrote each part last."""
+    def _loads(self, name: str) -> tuple[StructType | None, dict[str, list[str]]]:
+        """Schema of a table in parts, and the loads it consists of, each with the parts that later ones replaced."""
         try:
-            loads = self.spark.read.schema("seq long, load string, schema string, parts array<string>").json(f"{self._table_dir(name)}/_loads")
+            log = self.spark.read.schema("seq long, load string, schema string, parts array<string>").json(f"{self._table_dir(name)}/_loads")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None, {}
-        newest = loads.select("seq", "load", "schema", F.explode("parts").alias("part")).groupBy("part").agg(
-            F.max(F.struct("seq", "load", "schema")).alias("last")).collect()
-        if not newest:
+        parts = log.select("seq", "load", "schema", F.explode("parts").alias("part"))
+        replaced = F.col("seq") < F.max("seq").over(Window.partitionBy("part"))
+        loads = parts.withColumn("replaced", replaced).groupBy("seq", "load", "schema").agg(
+            F.collect_list(F.when(F.col("replaced"), F.col("part"))).alias("gone"), F.bool_and("replaced").alias("all_gone")).where("not all_gone").collect()
+        if not loads:
             return None, {}
-        schema = max((r["last"] for r in newest), key=lambda x: x["seq"])["schema"]
-        return StructType.fromJson(json.loads(schema)), {r["part"]: r["last"]["load"] for r in newest}
+        return StructType.fromJson(json.loads(max(loads, key=lambda r: r["seq"])["schema"])), {r["load"]: r["gone"] for r in loads}
 
-    def _open_parts(self, name: str, schema: StructType, by: str, parts: dict[str, str]) -> DataFrame | None:
-        if not parts:
+    def read_parts(self, name: str, by: str, only: Sequence[str] | None = None) -> DataFrame | None:
+        """The table that ``merge_parts`` keeps, or ``only`` some of its parts; None before the first load."""
+        schema, loads = self._loads(name)
+        if schema is None:
             return None
-        root = self._table_dir(name)
-        paths = [f"{root}/{by}={part}/_load={load}" for part, load in sorted(parts.items())]
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
-
-    def read_parts(self, name: str, by: str) -> DataFrame | None:
-        """The table that ``merge_parts`` keeps, or None before the first load."""
-        schema, live = self._live_parts(name)
-        return None if schema is None else self._open_parts(name, schema, by, live)
+        root, part = self._table_dir(name), _part_name(by)
+        # Conditions on folder names alone: files of other parts are never opened.
+        table = self.spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/_load={load}" for load in loads])
+        for load, gone in loads.items():
+            if gone:
+                table = table.where((F.col("_load") != load) | ~part.isin(gone))
+        if only is not None:
+            table = table.where(part.isin(list(only)))
+        return table.select(*schema.names)
 
     def merge_parts(self, name: str, batch: DataFrame, by: str, keys: Sequence[str],
                     merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
@@ -171,22 +181,19 @@ class TableStore:
         is written last, so they see a load whole or not at all. Files that a load replaces are not deleted here:
         someone may still read them, and only their owner knows how long to keep them.
         """
-        part = F.coalesce(F.col(by).cast("string"), F.lit(NO_VALUE)).alias("part")
-        counts = {r["part"]: r["count"] for r in batch.groupBy(part).count().collect()}
+        counts = {r["part"]: r["count"] for r in batch.groupBy(_part_name(by).alias("part")).count().collect()}
         if not counts:
             return
-        schema, live = self._live_parts(name)
-        stored = None if schema is None else self._open_parts(name, schema, by, {p: live[p] for p in counts if p in live})
-        rows = max(counts.values())
+        stored, rows = self.read_parts(name, by, list(counts)), max(counts.values())
         if stored is not None:
             rows += stored.groupBy(by).count().agg(F.max("count")).first()[0] or 0
         merged = merge(stored, batch)
-        if schema is not None:
-            merged = merged.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in merged.columns])
+        if stored is not None:
+            merged = merged.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema.fields if f.name not in merged.columns])
         load, tasks = uuid.uuid4().hex, max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         # A large part is written by several tasks.
         share = F.pmod(F.xxhash64(*keys), F.lit(-(-rows // TASK_ROWS)))
-        merged.withColumn("_load", F.lit(load)).repartition(tasks, by, share).write.mode("append").partitionBy(by, "_load").parquet(self._table_dir(name))
+        merged.withColumn("_load", F.lit(load)).repartition(tasks, by, share).write.mode("append").partitionBy("_load", by).parquet(self._table_dir(name))
         entry = self.spark.createDataFrame([(time.time_ns(), load, merged.schema.json(), sorted(counts))],
                                            "seq long, load string, schema string, parts array<string>")
         entry.coalesce(1).write.mode("append").json(f"{self._table_dir(name)}/_loads")

@@ -69,7 +69,7 @@ def test_merging_parts_leaves_other_days_and_readers_alone(spark, tmp_path):
     load([(days[1], 2, 5), (days[1], 3, 1), (days[2], 4, 1)])
     # New files lie in the touched days alone, and nothing that a reader may hold has gone.
     added = files(tmp_path) - before
-    assert before <= files(tmp_path) and {x.split("/")[1] for x in added} == {"day=2024-01-02", "day=2024-01-03"}
+    assert before <= files(tmp_path) and {x.split("/")[2] for x in added} == {"day=2024-01-02", "day=2024-01-03"}
     assert rows(old) == rows(spark.createDataFrame([(days[0], 1, 1), (days[1], 2, 1), (None, 9, 1)], "day date, k int, t int"))
     expected = [(days[0], 1, 1), (days[1], 2, 5), (days[1], 3, 1), (days[2], 4, 1), (None, 9, 1)]
     assert rows(store.read_parts("stock", "day")) == sorted(expected, key=repr)
