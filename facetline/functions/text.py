@@ -70,3 +70,8 @@ def nfc(c) -> Column:
 def folded(c) -> Column:
     """Label text for matching: NFC, trimmed and lower-cased."""
     return F.lower(F.trim(nfc(c)))
+
+
+def strip_tags(text) -> Column:
+    """Text without its HTML tags."""
+    return F.regexp_replace(text, "<[^>]+>", "")

@@ -45,3 +45,22 @@ def first_on_or_after(left: DataFrame, right: DataFrame, key: str, left_time: st
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     found = u.withColumn(out, F.last("_v", ignorenulls=True).over(w))
     return found.filter(F.col("_side") == 1).drop("_k", "_t", "_v", "_side")
+
+
+def join_on_or_after(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str) -> DataFrame:
+    """Pairs of a left row and each right row of the same ``key`` at or after the left row's time.
+
+    Rows meet in the months of the right side's times: a left row goes to every month from its own on, a right row
+    to its own alone. A key that holds much of either side is thereby spread over as many groups as there are
+    months. Rows without a key or time have no pairs. Column names must differ but for the key's.
+    """
+    def month(c):
+        return F.year(c) * 12 + F.month(c)
+
+    # Two numbers: the months that any right row falls into.
+    span = right.agg(F.min(month(right_time)).alias("first"), F.max(month(right_time)).alias("last")).first()
+    if span["first"] is None:
+        return left.join(right.limit(0), key)
+    start = F.greatest(month(left_time), F.lit(span["first"]))
+    reach = left.where(F.col(key).isNotNull() & (start <= span["last"])).withColumn("_month", F.explode(F.sequence(start, F.lit(span["last"]))))
+    return reach.join(right.withColumn("_month", month(right_time)), [key, "_month"]).where(F.col(right_time) >= F.col(left_time)).drop("_month")

@@ -143,7 +143,7 @@ def unified_items_wide(src: OrderSources) -> DataFrame:
                 "full").unionByName(ei.filter(F.col("e_shop_id").isNull()), allowMissingColumns=True)
     quantity = F.coalesce(F.col("s_quantity").cast("decimal(20,4)"), F.col("e_qty"))
     price = F.coalesce(F.col("s_price"), F.col("e_rate"))
-    discount = F.when(F.col("s_present"), F.col("s_discount")).otherwise(F.col("e_discount"))
+    discount = F.coalesce(F.col("s_discount"), F.col("e_discount"))
     gross = (price * quantity).cast("decimal(20,4)")
     return j.select(
         "*",
@@ -260,7 +260,8 @@ def spread_targets(targets: DataFrame, as_of) -> DataFrame:
 
 def sales_kpi_daily(attributions: DataFrame, targets: DataFrame, as_of) -> DataFrame:
     """Person x day actuals full-joined to spread targets, with month-to-date
-    sums and achievement."""
+    sums and achievement. The achievement of a target so small that the ratio
+    has more than five digits before the point is NULL."""
     actual = attributions.groupBy("sales_person", F.col("order_date").alias("date")).agg(
         F.sum("allocated_net").cast("decimal(20,4)").alias("net"),
         F.sum("allocated_gross").cast("decimal(20,4)").alias("gross"),
@@ -277,7 +278,7 @@ def sales_kpi_daily(attributions: DataFrame, targets: DataFrame, as_of) -> DataF
     j = j.withColumn("mtd_net", F.sum("net").over(w).cast("decimal(20,4)")) \
          .withColumn("mtd_target", F.sum("daily_target").over(w).cast("decimal(38,6)"))
     ach = F.when(F.col("mtd_target") != 0, F.round(F.col("mtd_net") / F.col("mtd_target"), 4))
-    return j.withColumn("achievement", ach.cast("decimal(9,4)")).select(*KPI_COLUMNS)
+    return j.withColumn("achievement", ach.try_cast("decimal(9,4)")).select(*KPI_COLUMNS)
 
 
 CUSTOMER_VALUE_COLUMNS = ["customer_id", "masked_email", "masked_phone", "age_group", "order_count",
