@@ -8,12 +8,14 @@ Product titles read ``<type> <design code> <collection>`` and variant titles
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetline.operators.dedup import latest_by_key
 from facetline.operators.ranking import global_index
-from facetline.plans.inventory import sold_quantities
+from facetline.plans.inventory import selling_locations, sold_quantities
 from facetline.plans.staging import current_products, current_stock, product_variants
 from facetline.settings import EARRING_TYPE
 from facetline.sources.tables import RawTables, read_table
@@ -139,19 +141,27 @@ def jewelry_images(shop_products: DataFrame, catalog_products: DataFrame) -> Dat
         "product_id", "image_count", F.coalesce("has_360", F.lit(False)).alias("has_360"))
 
 
-def diamond_catalog(variants: DataFrame, stock: DataFrame, images: DataFrame,
-                    excluded_collections=()) -> DataFrame:
+def excluded_products(merch_records: DataFrame) -> DataFrame:
+    """Products that excluded collections hold, by themselves or through their diamonds."""
+    excluded = merch_records.filter("source_table = 'collections' and is_excluded")
+    diamonds = merch_records.filter("source_table = 'diamonds'").select(F.col("id").alias("diamond_id"), F.col("shop_product_id").alias("product_id"))
+    held = excluded.select(F.explode("diamond_ids").alias("diamond_id")).join(diamonds, "diamond_id").select("product_id")
+    return excluded.select(F.explode("product_ids").alias("product_id")).unionByName(held).filter("product_id is not null").distinct()
+
+
+def diamond_catalog(variants: DataFrame, stock: DataFrame, images: DataFrame, selling: Sequence[int], excluded: DataFrame) -> DataFrame:
     """Published, available loose diamonds with price, images, collections and certificate.
 
-    A diamond is listed when its product has a single variant, it is in stock
-    at a counted warehouse (``stock`` is already restricted to them) and its
-    collection is not excluded. The certificate number is the barcode.
+    A diamond is listed when its product has a single variant, one of the ``selling`` locations
+    has it in stock, and its product is not among the ``excluded`` ones. The certificate number
+    is the barcode.
     """
     d = variants.filter((F.col("product_type") == STONE_PRODUCT_TYPE) & F.col("published_scope").isin(*WEB_SCOPES))
     counts = d.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     d = d.join(counts, "product_id").join(stock, "variant_id").filter(F.col("available") > 0)
-    listed = (F.col("_n") == 1) & ~F.coalesce(F.col("collection").isin(*excluded_collections), F.lit(False)) \
-        if excluded_collections else (F.col("_n") == 1)
+    d = d.join(excluded.select("product_id", F.lit(True).alias("_excluded")), "product_id", "left")
+    sells = F.arrays_overlap("locations", F.array(*map(F.lit, selling)).cast("array<bigint>"))
+    listed = (F.col("_n") == 1) & F.coalesce(sells, F.lit(False)) & F.col("_excluded").isNull()
     return d.join(images, "product_id", "left").select(
         "variant_id", "product_id", "title", "sku", F.col("barcode").alias("certificate_number"), "price",
         "available", "locations", "collection", "image_count", "has_360", listed.alias("is_listed"))
@@ -250,10 +260,13 @@ def build_jewelry_product_feed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_diamond_catalog(spark: SparkSession, tables: str) -> DataFrame:
-    """Loose diamond catalog over every warehouse."""
+    """Loose diamond catalog, listed by the locations that sell and the collections' exclusions."""
     t = RawTables(spark, tables)
+    # The retailer's stores and warehouses: a short reference list.
+    selling = [r.id for r in selling_locations(read_table(spark, tables, "locations")).select("id").collect()]
     return diamond_catalog(catalog_variants(t.shop_products), variant_stock(t.stock_levels),
-                           jewelry_images(t.shop_products, read_table(spark, tables, "catalog_products")))
+                           jewelry_images(t.shop_products, read_table(spark, tables, "catalog_products")),
+                           selling, excluded_products(read_table(spark, tables, "merch_records")))
 
 
 def build_setting_diamond_pairs(spark: SparkSession, tables: str) -> DataFrame:
@@ -262,7 +275,15 @@ def build_setting_diamond_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return setting_diamond_pairs(catalog_variants(t.shop_products), variant_stock(t.stock_levels))
 
 
-def build_wedding_ring_sets(spark: SparkSession, tables: str, designs: DataFrame) -> DataFrame:
-    """Wedding sets over the catalog of ``tables``; ``designs`` is the set register."""
+def wedding_designs(merch_records: DataFrame) -> DataFrame:
+    """The design register's collections as wedding sets, with the gender that each design is made for."""
+    gender = F.when(F.col("gender") == "Nam", "male").when(F.col("gender") == "Nữ", "female")
+    return merch_records.filter("source_table = 'designs' and collection_name is not null").select(
+        F.col("collection_name").alias("set_id"), "design_code", gender.alias("gender"))
+
+
+def build_wedding_ring_sets(spark: SparkSession, tables: str) -> DataFrame:
+    """Wedding sets over the catalog and the design register."""
     t = RawTables(spark, tables)
-    return wedding_ring_sets(designs, catalog_variants(t.shop_products), variant_stock(t.stock_levels))
+    return wedding_ring_sets(wedding_designs(read_table(spark, tables, "merch_records")), catalog_variants(t.shop_products),
+                             variant_stock(t.stock_levels))

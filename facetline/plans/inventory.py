@@ -160,12 +160,17 @@ def changed_variant_stock(shop_products: DataFrame, stock_levels: DataFrame, sin
         "loc_id", "variant_id", "qty_onhand", "qty_available")
 
 
+def selling_locations(locations: DataFrame) -> DataFrame:
+    """Locations whose stock is on sale: those not flagged as unavailable."""
+    return locations.filter(~F.coalesce(F.col("is_unavailable_quantity"), F.lit(False)))
+
+
 def stock_availability_feed(stock_levels: DataFrame, locations: DataFrame, shop_products: DataFrame) -> DataFrame:
     """Variants that a storefront visitor can buy: positive stock summed over the locations that sell.
 
     A location sells unless its stock is flagged as unavailable. Negative readings reduce the sum.
     """
-    selling = locations.filter(~F.coalesce(F.col("is_unavailable_quantity"), F.lit(False))).select(
+    selling = selling_locations(locations).select(
         F.col("id").alias("loc_id"), F.col("name").alias("store_name"))
     stock = current_stock(stock_levels).select("loc_id", "variant_id", "qty_available").join(selling, "loc_id")
     store = F.struct(F.col("loc_id").alias("store_id"), "store_name", F.col("qty_available").alias("quantity"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from facetline.plans.catalog import WEDDING_PRODUCT_TYPE, wedding_ring_sets
+from facetline.plans.catalog import STONE_PRODUCT_TYPE, WEB_SCOPES, WEDDING_PRODUCT_TYPE, diamond_catalog, excluded_products, wedding_ring_sets
 
 VARIANTS = ("product_id bigint, design_code string, title string, product_type string, published_scope string, "
             "variant_id bigint, karat string, colour string, sku string, price decimal(20,4)")
@@ -73,3 +73,22 @@ def test_sets_match_brute_force(spark):
         assert r["member_count"] == e["members"] == len(r["members"])
     nova = {m["design_code"]: m for m in got["Nova"]["members"]}
     assert [v["variant_id"] for v in nova["DS1"]["variants"]] == [11, 12]
+
+
+def test_diamonds_are_listed_by_places_and_exclusions(spark):
+    records = spark.createDataFrame(
+        [(1, "collections", True, [12], [7, 8], None), (2, "collections", False, [11], [9], None), (3, "collections", None, [11], None, None),
+         (7, "diamonds", None, None, None, 13), (8, "diamonds", None, None, None, None), (9, "diamonds", None, None, None, 11)],
+        "id long, source_table string, is_excluded boolean, product_ids array<long>, diamond_ids array<long>, shop_product_id long")
+    excluded = excluded_products(records)
+    assert sorted(r.product_id for r in excluded.collect()) == [12, 13]
+    variants = spark.createDataFrame([(p * 10 + n, p, STONE_PRODUCT_TYPE, WEB_SCOPES[0]) for p, n in ((11, 0), (12, 0), (13, 0), (14, 0), (15, 0), (15, 1), (16, 0))],
+                                     "variant_id long, product_id long, product_type string, published_scope string")
+    for name in ("title", "sku", "barcode", "price", "collection"):
+        variants = variants.selectExpr("*", f"cast(null as string) as {name}")
+    stock = spark.createDataFrame([(110, 1, [1]), (120, 1, [1]), (130, 1, [1]), (140, 2, [5]), (150, 1, [1]), (151, 1, [1]), (160, 0, [])],
+                                  "variant_id long, available long, locations array<long>")
+    images = spark.createDataFrame([(11, 3, True)], "product_id long, image_count int, has_360 boolean")
+    found = lambda selling: {r.variant_id: r.is_listed for r in diamond_catalog(variants, stock, images, selling, excluded).collect()}
+    assert found([1, 2]) == {110: True, 120: False, 130: False, 140: False, 150: False, 151: False}
+    assert not any(found([]).values())
