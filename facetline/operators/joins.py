@@ -7,20 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from facetline.functions.documents import json_field
 
-def apply_tombstones(df: DataFrame, deleted: DataFrame, doctype: str, key: str = "name") -> DataFrame:
+
+def apply_tombstones(df: DataFrame, deleted: DataFrame, doctype: str, key: str = "name", guard: str | None = None) -> DataFrame:
     """Drop rows that have an unrestored tombstone of ``doctype`` for their key.
 
-    ``restored`` NULL or 0 keeps the tombstone active; 1 restores the row.
+    ``restored`` NULL or 0 keeps the tombstone active; 1 restores the row. With ``guard``, a column of ``df``, a
+    tombstone counts only if the copy of the deleted document in its ``data`` has the same value there: names may be
+    given again to other documents. A copy that is broken or lacks the field matches nothing.
     The tombstone side is reduced to distinct keys before the anti join.
     """
-    active = (
-        deleted.filter((F.col("deleted_doctype") == doctype)
-                       & (F.col("restored").isNull() | (F.col("restored") == 0)))
-        .select(F.col("deleted_name").alias("_tomb_key"))
-        .distinct()
-    )
-    return df.join(active, df[key] == active["_tomb_key"], "left_anti")
+    active = deleted.filter((F.col("deleted_doctype") == doctype) & (F.col("restored").isNull() | (F.col("restored") == 0)))
+    on = {"_tomb_key": (F.col("deleted_name"), key)}
+    if guard is not None:
+        on["_tomb_guard"] = (json_field(F.try_parse_json("data"), guard, df.schema[guard].dataType.simpleString()), guard)
+    active = active.select(*[value.alias(name) for name, (value, _) in on.items()]).distinct()
+    same = [df[column] == active[name] for name, (_, column) in on.items()]
+    return df.join(active, same, "left_anti")
+
+
+def anti_join(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None, null_aware: bool = False) -> DataFrame:
+    """Left rows whose ``key`` does not occur on the right.
+
+    ``null_aware`` gives the answer of SQL's ``NOT IN``: one NULL on the right leaves no row, and a left NULL stays only
+    if the right side is empty. Both facts come from one aggregate, so the join itself stays a hash join on the key.
+    """
+    keys = right.select(F.col(right_key or key).alias("_key"))
+    kept = left.join(keys.distinct(), left[key] == F.col("_key"), "left_anti")
+    if not null_aware:
+        return kept
+    missing = keys.agg(F.coalesce(F.bool_or(F.col("_key").isNull()), F.lit(False))).scalar()
+    empty = keys.agg(F.count("*") == 0).scalar()
+    return kept.filter(empty | (~missing & F.col(key).isNotNull()))
 
 
 def first_on_or_after(left: DataFrame, right: DataFrame, key: str, left_time: str,

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from facetline.functions.casts import DATE_PREFIX
 from facetline.operators.dedup import latest_by_key
+from facetline.plans.ingestion import Resource, complete_records, landed_pages, merge_stored, stored_table
 from facetline.plans.staging import CONVERSATION_ORDER, current_conversations
 from facetline.session import scratch_path, stage_table
 from facetline.settings import INBOX_TYPE, PLACEHOLDER_BIRTH_YEAR
-from facetline.sinks.merge import TableStore, upsert
+from facetline.sinks.merge import TableStore
 from facetline.sources.tables import RawTables
 
 # No cursor lies before this moment, from which conversations are kept.
@@ -163,16 +164,8 @@ def sync_progress(chat_conversations: DataFrame, chat_messages: DataFrame) -> Da
                       (F.col("target_messages") - F.col("loaded_messages")).cast("bigint").alias("remaining_messages"))
 
 
-CONVERSATION_COLUMNS = ["id", "page_id", "type", "message_count", "inserted_at", "updated_at", "page_customer",
-                        "recent_phone_numbers", "last_sent_by", "tag_histories", "assignee_ids", "_db_updated_at"]
-
-
-def merge_conversations(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert landed conversations on (id, page_id): newest update wins, so a
-    replay or late load never replaces a newer version."""
-    batch = batch.filter(F.col("id").isNotNull()).select(*CONVERSATION_COLUMNS)
-    order = [F.col(c).desc_nulls_last() for c in CONVERSATION_ORDER]
-    return upsert(target, batch, ["id", "page_id"], order)
+CONVERSATIONS = Resource("chat_conversations", ("id", "page_id"), tuple(CONVERSATION_ORDER), ("id",), cursor="updated_at",
+                         error_flag="success", numbered=True)
 
 
 def month_rows(chat_conversations: DataFrame, month) -> DataFrame:
@@ -183,14 +176,45 @@ def month_rows(chat_conversations: DataFrame, month) -> DataFrame:
     return chat_conversations.filter((F.col("updated_at") >= start) & (F.col("updated_at") < end))
 
 
-def load_conversations(store: TableStore, batch: DataFrame, start=CURSOR_START) -> DataFrame:
-    """Merge landed conversations into the stored table, then move the cursors of the pages that sent any.
+def stored_conversations(store: TableStore) -> DataFrame | None:
+    """Newest version of every loaded conversation, or None before the first load."""
+    return stored_table(store, CONVERSATIONS)
+
+
+def pages_that_answered(landed: DataFrame) -> DataFrame:
+    """Rows of the chat pages that landed whole: one response marked as failed leaves out its page, not the others."""
+    flag = CONVERSATIONS.error_flag
+    if flag not in landed.columns:
+        return landed
+    failed = landed.filter(~F.col(flag)).select("page_id").distinct()
+    return landed.join(failed, "page_id", "left_anti").drop(flag)
+
+
+def after_page_cursors(landed: DataFrame, cursors: DataFrame | None) -> DataFrame:
+    """Rows updated after their own page's cursor, and late ones: landed no earlier than the page's newest row so far."""
+    if cursors is None:
+        return landed
+    known = cursors.select(F.col("page_id").alias("_page"), F.col("cursor").alias("_since"), F.col("landed").alias("_landed"))
+    seen = (F.col("updated_at") <= F.col("_since")) & (F.col("_db_updated_at") < F.col("_landed"))
+    return landed.join(known, F.col("page_id") == F.col("_page"), "left").filter(~F.coalesce(seen, F.lit(False))).drop(*known.columns)
+
+
+def load_conversations(store: TableStore, landed: DataFrame, start=CURSOR_START) -> DataFrame:
+    """One load of chat conversations; every page resumes from its own cursor.
 
-    Cursors are a stored table too; one never moves back, and a page without rows keeps its own.
+    Only the parts of the stored table that pending rows belong to are written. Then the cursors of the pages that
+    sent rows advance. A page that failed or sent nothing keeps its cursor and goes on from there next time, and no
+    cursor moves back. A load that stops between the two writes is repeated without harm.
     """
-    store.write("conversations", merge_conversations(store.read("conversations"), batch))
-    store.write("page_cursors", upsert(store.read("page_cursors"), chat_page_cursors(batch, start), ["page_id"], [F.col("cursor").desc()]))
-    return store.read("conversations")
+    cursors = store.read("page_cursors")
+    pending = after_page_cursors(complete_records(pages_that_answered(landed), CONVERSATIONS), cursors)
+    merge_stored(store, CONVERSATIONS, pending)
+    newest = pending.groupBy("page_id").agg(F.max("_db_updated_at").alias("landed")).join(chat_page_cursors(pending, start), "page_id")
+    if cursors is not None:
+        newest = newest.unionByName(cursors)
+    store.write("page_cursors", newest.groupBy("page_id").agg(F.max("cursor").alias("cursor"), F.max("landed").alias("landed")))
+    table = stored_conversations(store)
+    return pending if table is None else table
 
 
 def backfill_chat_month(store: TableStore, chat_conversations: DataFrame, month) -> DataFrame:
@@ -199,7 +223,7 @@ def backfill_chat_month(store: TableStore, chat_conversations: DataFrame, month)
     Returns the rows that were merged.
     """
     rows = stage_table(latest_by_key(month_rows(chat_conversations, month), ["id", "page_id"], CONVERSATION_ORDER), "chat-month")
-    store.write("conversations", merge_conversations(store.read("conversations"), rows))
+    merge_stored(store, CONVERSATIONS, rows)
     return rows.select("id", "page_id", "updated_at", "message_count")
 
 
@@ -259,7 +283,7 @@ def build_sync_progress(spark: SparkSession, tables: str) -> DataFrame:
 def build_ingest_chat_conversations(spark: SparkSession, tables: str, store_root: str | None = None) -> DataFrame:
     """Landed conversations merged into the stored table; a fresh store is made when none is named."""
     store = TableStore(spark, store_root or scratch_path(spark, "chat"))
-    return load_conversations(store, RawTables(spark, tables).chat_conversations)
+    return load_conversations(store, landed_pages(spark, tables, CONVERSATIONS))
 
 
 def build_backfill_chat_month(spark: SparkSession, tables: str, month: str = "2024-06-01", store_root: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from facetline.plans.catalog import variant_prices
-from facetline.plans.chat import backfill_chat_month, chat_page_cursors, inbox_conversations, load_conversations, load_inbox, merge_conversations
+from facetline.plans.chat import backfill_chat_month, chat_page_cursors, inbox_conversations, load_conversations, load_inbox, stored_conversations
+from facetline.plans.staging import current_conversations
 from facetline.plans.inventory import record_stock, snapshot_stock_daily
 from facetline.sinks.merge import TableStore
 from facetline.sources.tables import read_table
@@ -34,16 +35,33 @@ def test_month_backfill_fills_the_table_and_leaves_cursors(spark, tmp_path):
     source, store = read_table(spark, tables("sf0.01"), "chat_conversations"), TableStore(spark, str(tmp_path))
     in_month = (F.col("updated_at") >= "2024-06-01") & (F.col("updated_at") < "2024-07-01")
     load_conversations(store, source.filter(~in_month), "2023-03-01")
-    cursors = rows(store.read("page_cursors"))
+    cursors = rows(store.read("page_cursors"), "page_id", "cursor")
     assert cursors == rows(chat_page_cursors(source.filter(~in_month), "2023-03-01"))
     merged = backfill_chat_month(store, source, "2024-06-01")
     assert merged.count() == source.filter(in_month & F.col("id").isNotNull()).select("id", "page_id").distinct().count() > 0
     key = ["id", "page_id", "updated_at", "message_count"]
-    assert rows(store.read("conversations"), *key) == rows(merge_conversations(None, source), *key)
-    assert rows(store.read("page_cursors")) == cursors
+    assert rows(stored_conversations(store), *key) == rows(current_conversations(source), *key)
+    assert rows(store.read("page_cursors"), "page_id", "cursor") == cursors
     # A page that sends nothing keeps its cursor, and an older load moves none back.
     load_conversations(store, source.filter(F.col("updated_at") < "2023-06-01"), "2023-03-01")
-    assert rows(store.read("page_cursors")) == cursors
+    assert rows(store.read("page_cursors"), "page_id", "cursor") == cursors
+
+
+def test_a_chat_page_that_failed_goes_on_from_its_own_cursor(spark, tmp_path):
+    source, store = read_table(spark, tables("sf0.001"), "chat_conversations"), TableStore(spark, str(tmp_path))
+    key, early = ["id", "page_id", "updated_at", "message_count"], F.col("updated_at") < "2024-01-01"
+    bad = source.filter(early).groupBy("page_id").count().orderBy(F.desc("count")).first()["page_id"]
+    load_conversations(store, source.filter(early))
+    before = {r.page_id: r.cursor for r in store.read("page_cursors").collect()}
+    # The page's last response is made to fail, as a rejected token would make it.
+    failed = (F.col("page_id") == bad) & (F.col("updated_at") == source.filter(F.col("page_id") == bad).agg(F.max("updated_at")).first()[0])
+    load_conversations(store, source.withColumn("success", ~failed))
+    after = {r.page_id: r.cursor for r in store.read("page_cursors").collect()}
+    assert after[bad] == before[bad] and all(after[p] >= before[p] for p in before) and after != before
+    expected = source.filter(early | (F.col("page_id") != bad))
+    assert rows(stored_conversations(store), *key) == rows(current_conversations(expected), *key)
+    load_conversations(store, source)
+    assert rows(stored_conversations(store), *key) == rows(current_conversations(source), *key)
 
 
 def test_stock_history_merges_runs_of_one_day(spark, tmp_path):
