@@ -132,6 +132,34 @@ def supplier_concentration(journal_docs: DataFrame, top: int = 3) -> DataFrame:
                     .alias("top3_share"), "suppliers")
 
 
+AGE_EDGES = (30, 60, 90)
+
+
+def supplier_payables_ageing(journal_docs: DataFrame, as_of) -> DataFrame:
+    """What each supplier is owed on ``as_of``, split by the age of the credits that are still open.
+
+    Payments settle the oldest credits first, whenever they were made, so a credit is open as far as the credits up to
+    its day exceed all payments. Lines are summed per supplier and day before they are put in order: a supplier with
+    much of the ledger has one row for each day.
+    """
+    day = F.lit(as_of).cast("date")
+    lines = ledger_lines(journal_docs).filter(F.col("account_number").startswith("331") & F.col("account_object_name").isNotNull()
+                                              & (F.col("posted_date") <= day))
+    credit, debit, none = F.coalesce("credit_amount", F.lit(0)), F.coalesce("debit_amount", F.lit(0)), F.lit(0)
+    days = lines.groupBy(F.col("account_object_name").alias("supplier"), "posted_date").agg(
+        F.sum(F.greatest(credit, none) + F.greatest(-debit, none)).alias("owed"), F.sum(F.greatest(debit, none) + F.greatest(-credit, none)).alias("paid"))
+    every = Window.partitionBy("supplier")
+    upto = F.sum("owed").over(every.orderBy("posted_date")) - F.sum("paid").over(every)
+    days = days.withColumn("open", F.greatest(F.least(upto, F.col("owed")), none)).withColumn("age", F.date_diff(day, F.col("posted_date")))
+    bands = [f"days_{low}_{high}" for low, high in zip((0, *(e + 1 for e in AGE_EDGES)), AGE_EDGES)] + [f"days_over_{AGE_EDGES[-1]}"]
+    lows, highs = (-1, *AGE_EDGES), (*AGE_EDGES, 1 << 30)
+    return days.groupBy("supplier").agg(
+        F.sum(F.col("owed") - F.col("paid")).cast("decimal(20,4)").alias("balance"),
+        *[F.sum(F.when((F.col("age") > low) & (F.col("age") <= high), F.col("open")).otherwise(0)).cast("decimal(20,4)").alias(name)
+          for name, low, high in zip(bands, lows, highs)],
+        F.min(F.when(F.col("open") > 0, F.col("posted_date"))).alias("oldest_open_date"))
+
+
 # Jobs reading a folder of raw tables.
 
 def build_order_payments(spark: SparkSession, tables: str) -> DataFrame:
@@ -329,3 +357,8 @@ def build_pending_order_readiness(spark: SparkSession, tables: str) -> DataFrame
     """Receivable orders with their readiness to hand over."""
     t = RawTables(spark, tables)
     return pending_order_readiness(receivable_lines(sources(spark, tables, stage=True)), t.stock_levels)
+
+
+def build_supplier_payables_ageing(spark: SparkSession, tables: str, as_of: str = "2024-12-31") -> DataFrame:
+    """Open supplier credits by age on a day."""
+    return supplier_payables_ageing(RawTables(spark, tables).journal_docs, as_of)

@@ -3,7 +3,7 @@ sold quantities."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetline.operators.dedup import latest_by_key
@@ -116,6 +116,34 @@ def record_stock(store: TableStore, stock_levels: DataFrame) -> DataFrame:
     return snapshot_stock_daily(stock_levels) if history is None else history.select(*SNAPSHOT_COLUMNS)
 
 
+def stock_movements_monthly(stock_levels: DataFrame) -> DataFrame:
+    """Opening, inward, outward and closing quantity per location, variant and month, up to the newest reading's month.
+
+    Readings are compared within their month, and one row for each month links the months, so a pair that is read
+    every minute is still spread over as many groups as there are months.
+    """
+    readings = stock_levels.filter("variant_id is not null and qty_onhand is not null")
+    pair, at = ["loc_id", "variant_id"], F.col("_db_updated_at")
+    readings = readings.groupBy(*pair, at.alias("at")).agg(F.max("qty_onhand").cast("long").alias("quantity")).withColumn("month", F.trunc("at", "month"))
+    change = F.col("quantity") - F.lag("quantity").over(Window.partitionBy(*pair, "month").orderBy("at"))
+    months = readings.withColumn("change", change).groupBy(*pair, "month").agg(
+        F.sum(F.greatest("change", F.lit(0))).alias("up"), F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("down"),
+        F.min_by("quantity", "at").alias("first"), F.max_by("quantity", "at").alias("closing_quantity"))
+    # A month lasts until the next one with readings; in those between, nothing moves.
+    by_month = Window.partitionBy(*pair).orderBy("month")
+    newest = stock_levels.filter("variant_id is not null and qty_onhand is not null").agg(F.trunc(F.max("_db_updated_at"), "month")).scalar()
+    months = months.select(
+        "*", F.lag("closing_quantity", 1, 0).over(by_month).alias("opening_quantity"),
+        F.coalesce(F.add_months(F.lead("month").over(by_month), -1), newest).alias("until"))
+    jump = F.col("first") - F.col("opening_quantity")
+    spread = months.select("*", jump.alias("jump"), F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("at_month"))
+    own = F.col("at_month") == F.col("month")
+    moved = lambda within, part: F.when(own, F.coalesce(F.col(within), F.lit(0)) + F.greatest(part, F.lit(0))).otherwise(0).cast("long")
+    return spread.select(
+        *pair, F.col("at_month").alias("month"), F.when(own, F.col("opening_quantity")).otherwise(F.col("closing_quantity")).alias("opening_quantity"),
+        moved("up", F.col("jump")).alias("inward_quantity"), moved("down", -F.col("jump")).alias("outward_quantity"), "closing_quantity")
+
+
 def inventory_balance_daily(history: DataFrame, shop_products: DataFrame) -> DataFrame:
     """Daily stock history valued at the current catalog price."""
     titles = variant_titles(shop_products)
@@ -242,3 +270,8 @@ def build_stock_availability_feed(spark: SparkSession, tables: str) -> DataFrame
     """Stock on sale per variant, with the stores that hold it."""
     t = RawTables(spark, tables)
     return stock_availability_feed(t.stock_levels, read_table(spark, tables, "locations"), t.shop_products)
+
+
+def build_stock_movements_monthly(spark: SparkSession, tables: str) -> DataFrame:
+    """Month-end stock report per location and variant."""
+    return stock_movements_monthly(RawTables(spark, tables).stock_levels)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetline.plans.inventory import sold_variants
+from facetline.plans.staging import current_shop_orders
+from facetline.session import stage_table
 from facetline.sources.tables import RawTables, read_table
 
 
@@ -48,6 +50,28 @@ def sold_temporary_products(merch_records: DataFrame, shop_orders: DataFrame) ->
         F.col("id").alias("temporary_product_id"), "report_no")
 
 
+def bought_together(shop_orders: DataFrame) -> DataFrame:
+    """Products found in one order with each product, those with most shared baskets first.
+
+    Pairs are formed inside each order's row and summed before they are shuffled, so a best-seller costs every task
+    one row for each companion. Ranks are given per product over the products of the catalog, not over orders.
+    """
+    orders = current_shop_orders(shop_orders.select("id", "updated_at", "_db_updated_at", "cancelled_status", "line_items.product_id"))
+    products = F.array_distinct(F.array_compact("product_id"))
+    baskets = stage_table(orders.filter("cancelled_status = 'uncancelled'").select(products.alias("products")).filter(F.size("products") > 0), "baskets")
+    sold = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("sold"))
+    pairs = baskets.filter(F.size("products") > 1).select("products", F.explode("products").alias("product_id")).select(
+        "product_id", F.explode("products").alias("companion_id")).filter("product_id <> companion_id")
+    pairs = pairs.groupBy("product_id", "companion_id").agg(F.count("*").alias("baskets"))
+    pairs = pairs.join(sold, "product_id").join(sold.toDF("companion_id", "companion_sold"), "companion_id")
+    rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("baskets"), "companion_sold", "companion_id"))
+    total = baskets.agg(F.count("*")).scalar()
+    # Symmetric in both products, so that the two rows of a pair show one figure.
+    lift = F.col("baskets") * total / (F.col("sold") * F.col("companion_sold"))
+    return pairs.select("product_id", "companion_id", "baskets", (F.col("baskets") / F.col("sold")).alias("confidence"), lift.alias("lift"),
+                        rank.alias("companion_rank"))
+
+
 # Jobs reading a folder of raw tables.
 
 def build_collection_deals(spark: SparkSession, tables: str, as_of: str = "2024-07-01") -> DataFrame:
@@ -58,3 +82,8 @@ def build_collection_deals(spark: SparkSession, tables: str, as_of: str = "2024-
 def build_sold_temporary_products(spark: SparkSession, tables: str) -> DataFrame:
     """One-off products that were sold."""
     return sold_temporary_products(read_table(spark, tables, "merch_records"), RawTables(spark, tables).shop_orders)
+
+
+def build_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Products bought in the same storefront order."""
+    return bought_together(RawTables(spark, tables).shop_orders)
