@@ -1,9 +1,9 @@
 """Substring deduplication by seed and extend: passages of 50 words that an earlier document has.
 
 Documents are joined on winnowed anchors, short runs of words that equal passages have in common.
-Around each anchor the match is extended by words to the left and right, in every way that makes up 50;
-two documents whose extensions are equal share the passage, and overlapping passages make up one
-maximal repeat.  The document with the least id keeps it, the others lose its words.
+From each anchor the match is extended word by word to the right and to the left, for all documents that
+agree so far at once.  Where it spans 50 words they share the passage, and overlapping passages make up
+one maximal repeat.  The document with the least id keeps it, the others lose its words.
 
 A null or empty text loses nothing, and a document without an id is left alone.  An id stands for one
 text: rows that repeat it are one document given again and lose what it loses.  An empty table gives no rows.
@@ -39,21 +39,65 @@ def word_symbols(column: pa.Array):
     return (lambda a, b: words[a:b]), bounds
 
 
+def find_anchors(words: np.ndarray, edges: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Where each piece has its anchor: of the runs that all its windows contain, the one with the least hash."""
+    grams = seeds.gram_hashes(arrays.prefix_hashes(words), ANCHOR)
+    width = WINDOW - ANCHOR + 2 - count
+    offset = arrays.ragged(count - 1, width)
+    places = arrays.ragged(edges[:-1] + count - 1, width)
+    least = np.minimum.reduceat((grams[places] & ~seeds.PLACE) | offset.astype(np.uint64), np.cumsum(width) - width)
+    return edges[:-1] + (least & seeds.PLACE).astype(np.int64)
+
+
+def extended(words: np.ndarray, edges: np.ndarray, at: np.ndarray, alike: np.ndarray, steps: int, step: int) -> np.ndarray:
+    """Extends the matches of ``alike`` pieces word by word from ``at`` on, to the right (``step`` 1) or the left (-1).
+
+    Row n numbers the matches that still hold after n words; pieces that no other one agrees with any more have -1 and
+    are not looked at again.  All pieces of a match advance together, so no pairs of documents are formed.
+    """
+    matches = np.full((steps + 1, len(at)), -1)
+    matches[0] = alike
+    live = np.flatnonzero(alike >= 0)
+    for n in range(1, steps + 1):
+        place = at[live] + (n - 1 if step > 0 else -n)
+        inside = (place >= edges[live]) & (place < edges[live + 1])
+        live, word = live[inside], words[place[inside]]
+        if not len(live):
+            break
+        before = matches[n - 1, live]
+        order = np.lexsort((word, before))
+        live, word, before = live[order], word[order], before[order]
+        new = np.ones(len(live), bool)
+        new[1:] = (word[1:] != word[:-1]) | (before[1:] != before[:-1])
+        match = np.cumsum(new) - 1
+        shared = (np.bincount(match) > 1)[match]
+        live = live[shared]
+        matches[n, live] = match[shared]
+    return matches
+
+
 def compare_extensions(data, edges, doc):
-    """Extensions of anchors that a document with a smaller id has too, for ``seeds.compare_pieces``."""
+    """Windows that a document with a smaller id has around the same anchor, for ``seeds.compare_pieces``."""
     words, edges = data.view(np.uint64), edges // 8
     count = np.diff(edges) - WINDOW + 1
-    places = arrays.ragged(edges[:-1], count)
-    piece = np.repeat(np.arange(len(count)), count)
-    prefixes = arrays.prefix_hashes(words)
-    keys = arrays.span_hashes(prefixes, places, places + WINDOW)
-    # Pieces ascend by document, so the first of equal extensions has the smallest id.
-    same, new = arrays.repeats(keys)
-    if not len(same):
-        return same, same
-    first = same[new][np.cumsum(new) - 1]
-    found = same[doc[piece[same]] > doc[piece[first]]]
-    return piece[found], places[found] - edges[piece[found]]
+    anchor = find_anchors(words, edges, count)
+    right = extended(words, edges, anchor, np.zeros(len(anchor), np.int64), WINDOW, 1)
+    left = extended(words, edges, anchor, right[ANCHOR], WINDOW - ANCHOR, -1)
+    # A window is shared by the pieces whose matches reach both of its ends.
+    piece, start = np.repeat(np.arange(len(count)), count), arrays.ragged(np.zeros_like(count), count)
+    before = anchor[piece] - edges[piece] - start
+    ends = np.stack((right[WINDOW - before, piece], left[before, piece], before))
+    reached = np.flatnonzero((ends >= 0).all(0))
+    if not len(reached):
+        return reached, reached
+    reached = reached[np.lexsort(ends[:, reached])]
+    ends = ends[:, reached]
+    new = np.ones(len(reached), bool)
+    new[1:] = (ends[:, 1:] != ends[:, :-1]).any(0)
+    # Pieces ascend by document, so the first of a shared window has the smallest id.
+    first = reached[new][np.cumsum(new) - 1]
+    found = reached[doc[piece[reached]] > doc[piece[first]]]
+    return piece[found], start[found]
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", with_text: bool = False) -> DataFrame:

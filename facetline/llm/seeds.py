@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from facetline.llm import arrays
 
 PLACE_BITS = 21
+PLACE = np.uint64((1 << PLACE_BITS) - 1)
 CHUNK = 1 << 20
 HELD_STRETCHES = 1_000_000
 # Open stretches of one seed that are compared together.
@@ -49,30 +50,35 @@ def with_ids(documents: DataFrame, id_column: str, text_column: str) -> DataFram
                             F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
 
 
+def gram_hashes(prefixes: np.ndarray, seed: int) -> np.ndarray:
+    """Hash of every run of ``seed`` symbols, by whose order seeds are chosen."""
+    grams = (prefixes[seed:] - prefixes[:-seed]) * arrays.powers(len(prefixes))[1][:len(prefixes) - seed]
+    grams ^= grams >> np.uint64(32)
+    grams *= arrays.BASE
+    return grams
+
+
 def find_stretches(values: Callable[[int, int], np.ndarray], bounds: np.ndarray, window: int, seed: int):
     """Text, start, number of windows, seed hash and content hash of every stretch.
 
     ``values(a, b)`` are the hashes of symbols a to b; ``bounds`` holds the symbols before each text.
     """
     total, found = int(bounds[-1]), []
-    mask = np.uint64((1 << PLACE_BITS) - 1)
     for at in range(0, max(0, total - window + 1), CHUNK):
         symbols = values(at, min(total, at + CHUNK + window - 1))
         if len(symbols) < window:
             break
         prefixes = arrays.prefix_hashes(symbols)
-        grams = (prefixes[seed:] - prefixes[:-seed]) * arrays.powers(len(prefixes))[1][:len(prefixes) - seed]
-        grams ^= grams >> np.uint64(32)
-        grams *= arrays.BASE
+        grams = gram_hashes(prefixes, seed)
         # The least n-gram of each window, the leftmost of equal ones.
-        least = (grams & ~mask) | np.arange(len(grams), dtype=np.uint64)
+        least = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64)
         width, span = window - seed + 1, 1
         while 2 * span <= width:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
         if width > span:
             least = np.minimum(least[:span - width], least[width - span:])
-        place = (least & mask).astype(np.int64)
+        place = (least & PLACE).astype(np.int64)
         starts = np.arange(at, at + len(place))
         text = np.searchsorted(bounds, [at, at + len(place)], "right") - 1
         near = bounds[max(text[0], 0):text[1] + 2]
