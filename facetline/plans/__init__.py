@@ -10,8 +10,13 @@ from __future__ import annotations
 import os
 
 
-def reference_sql(name: str) -> str:
-    """SQL text of a query's independent DuckDB statement, stored beside the code."""
-    path = os.path.join(os.path.dirname(__file__), "sql", f"{name}.sql")
-    with open(path, encoding="utf-8") as fh:
-        return fh.read()
+def reference_sql(name: str, start: str | None = None) -> str:
+    """SQL text of a query's independent DuckDB statement, stored beside the code.
+
+    ``start`` names a file of common table expressions that the statement goes on from.
+    """
+    text = []
+    for part in filter(None, (start, name)):
+        with open(os.path.join(os.path.dirname(__file__), "sql", f"{part}.sql"), encoding="utf-8") as fh:
+            text.append(fh.read())
+    return "".join(text)
