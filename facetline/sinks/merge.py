@@ -79,8 +79,8 @@ def daily_snapshot(history: DataFrame | None, current: DataFrame, keys: Sequence
     return upsert(history, current, [day_col, *keys], order)
 
 
-# Rows that one task writes into a part of a table.
-TASK_ROWS = 5_000_000
+# Rows that one task may write whatever their size; loads that would give a task more are cut by bytes.
+TASK_ROWS = 100_000
 # Folder name that Spark gives to a missing partition value.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -184,16 +184,23 @@ class TableStore:
         counts = {r["part"]: r["count"] for r in batch.groupBy(_part_name(by).alias("part")).count().collect()}
         if not counts:
             return
-        stored, rows = self.read_parts(name, by, list(counts)), max(counts.values())
+        stored, largest, total = self.read_parts(name, by, list(counts)), max(counts.values()), sum(counts.values())
         if stored is not None:
-            rows += stored.groupBy(by).count().agg(F.max("count")).first()[0] or 0
+            known = stored.groupBy(by).count().agg(F.max("count").alias("largest"), F.sum("count").alias("total")).first()
+            largest, total = largest + (known["largest"] or 0), total + (known["total"] or 0)
         merged = merge(stored, batch)
         if stored is not None:
             merged = merged.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema.fields if f.name not in merged.columns])
         load, tasks = uuid.uuid4().hex, max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        # A large part is written by several tasks.
-        share = F.pmod(F.xxhash64(*keys), F.lit(-(-rows // TASK_ROWS)))
-        merged.withColumn("_load", F.lit(load)).repartition(tasks, by, share).write.mode("append").partitionBy("_load", by).parquet(self._table_dir(name))
+        rows = merged.withColumn("_load", F.lit(load))
+        if max(largest, total / tasks) > TASK_ROWS and self.spark.conf.get("spark.sql.adaptive.enabled") == "true":
+            # Spark cuts large parts and joins small ones, so that every task sorts and writes about the same number of
+            # bytes, however wide the rows are.
+            dealt = rows.hint("rebalance", by)
+        else:
+            # Small parts are written side by side; without adaptive execution, a large one is written by several tasks.
+            dealt = rows.repartition(tasks, by, F.pmod(F.xxhash64(*keys), F.lit(-(-largest // TASK_ROWS))))
+        dealt.write.mode("append").partitionBy("_load", by).parquet(self._table_dir(name))
         entry = self.spark.createDataFrame([(time.time_ns(), load, merged.schema.json(), sorted(counts))],
                                            "seq long, load string, schema string, parts array<string>")
         entry.coalesce(1).write.mode("append").json(f"{self._table_dir(name)}/_loads")

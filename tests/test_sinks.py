@@ -78,3 +78,19 @@ def test_merging_parts_leaves_other_days_and_readers_alone(spark, tmp_path):
     load([(days[0], 5, 7)])
     found = {r.k: (r.t, r.note) for r in store.read_parts("stock", "day").collect()}
     assert found == {1: (7, "new"), 2: (5, None), 3: (1, None), 4: (1, None), 5: (7, None), 9: (1, None)}
+
+
+def test_a_large_part_is_written_by_several_tasks(spark, tmp_path):
+    store, n = TableStore(spark, str(tmp_path)), 150_000
+    batch = spark.range(n).select("id", F.lit(0).alias("part"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        store.merge_parts("wide", batch, "part", ["id"], lambda target, new: upsert(target, new, ["id"], []))
+    finally:
+        spark.conf.set(size, before)
+    table = store.read_parts("wide", "part")
+    written = [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == n == table.distinct().count()
+    assert max(written) <= n / 3
