@@ -71,3 +71,21 @@ def test_orders_and_items_nest_alike_however_they_land(spark, tmp_path):
         assert store.read_state(ORDERS.table)["cursor"]["name"] == "SO-1" and store.read_state(ITEMS.table)["cursor"]["name"] == "a"
     # An order that comes after its item finds it.
     assert [i.name for r in load_orders_and_items(store, heads([order("SO-9", 1)]), None).where("name = 'SO-9'").collect() for i in r["items"]] == ["waits"]
+
+
+def test_many_nested_orders_are_written_by_several_tasks(spark, tmp_path):
+    n, landed = 150_000, F.lit(T0).cast("timestamp_ntz")
+    heads = spark.range(n).select(F.format_string("SO-%06d", "id").alias("name"), landed.alias("modified"), landed.alias("_db_updated_at"), F.lit(1).alias("docstatus"))
+    money = F.lit(1).cast("decimal(20,4)")
+    lines = heads.select(F.col("name").alias("order_name"), F.lit("a").alias("name"), "modified", "_db_updated_at", F.lit(1).alias("idx"),
+                         F.sha2("name", 256).alias("sku"), money.alias("qty"), money.alias("rate"), money.alias("net_amount"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        out = load_orders_and_items(TableStore(spark, str(tmp_path)), heads, lines)
+    finally:
+        spark.conf.set(size, before)
+    # All these orders belong to one part of the table.
+    written = [r["count"] for r in out.where("items[0].sku = sha2(name, 256)").groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == n and max(written) <= n / 3
