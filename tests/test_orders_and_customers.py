@@ -12,7 +12,7 @@ from facetline.plans.chat import conversation_tag_events
 from facetline.plans.customers import order_group_dates, unified_customers
 from facetline.plans.erp import erp_payment_entries
 from facetline.plans.inventory import stock_availability_feed
-from facetline.plans.sales import order_sources, receivable_lines, unified_order_items, unified_orders
+from facetline.plans.sales import order_sources, receivable_lines, sales_all_metrics, unified_order_items, unified_orders
 from facetline.plans.service import outages, uptime_sla
 from tests.raw_rows import raw_table
 
@@ -65,6 +65,19 @@ def test_receivable_lines_keep_their_own_serials_and_unnamed_channels(order_tabl
     assert [(r.order_id, r.order_item_id, r.serial_numbers, r.fulfillment_status, int(r.debt)) for r in rows] == [("A", "same", "X1", "Open", 200000)]
 
 
+def test_wide_metrics_leave_orders_without_a_team_out_of_the_team_join(spark, capsys):
+    sold = {"source_name": "web", "confirmed_status": "confirmed"}
+    shop = raw_table(spark, "shop_orders", shop_order(1, line_items=[line(11), line(12)], **sold), *[shop_order(n, line_items=[line(n * 10)], **sold) for n in (2, 3)])
+    member = lambda name: {"name": f"t-{name}", "sales_person": name, "allocated_percentage": Decimal(50), "allocated_amount": Decimal(100000)}
+    erp = raw_table(spark, "erp_orders", erp_order("A", "1", sales_team=[member("X"), member("Y")]), erp_order("B", "2"))
+    out = sales_all_metrics(order_sources(shop, erp, raw_table(spark, "deleted_docs")), shop, raw_table(spark, "staff"), raw_table(spark, "shop_products"), "2024-12-31")
+    rows = sorted((r.sales_person, r.order_id, r.attribution_key, r.order_row_count, int(r.allocated_total_price), int(r.allocated_amount_by_order)) for r in out.collect())
+    assert rows == [("X", "A", "A:t-X", 4, 50000, 50000)] * 2 + [("Y", "A", "A:t-Y", 4, 50000, 50000)] * 2
+    # Orders that only the storefront has would all meet in one task under a NULL key.
+    out.explain("extended")
+    assert "LeftOuter, (erp_order_id" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("text, amounts", [
     ('[{"paid_amount": 15000000.0}, {"paid_amount": "12.5"}, {"paid_amount": " "}]', [Decimal(15000000), Decimal("12.5"), None]),
     ('[{"paid_amount": 1}] trailing', []), ("[{'paid_amount': 1}]", []), ('[{"paid_amount": 1}],[]', []), ("", []), (None, [])])
