@@ -25,6 +25,8 @@ ITEMS = Resource("erp_order_items", ("order_name", "name"), ("modified", "_db_up
 DOCUMENTS = Resource("erp_order_documents", ("name",), ("modified",), ("name",), numbered=True)
 ITEM_FIELDS = {"name": "string", "idx": "int", "sku": "string", "qty": MONEY, "rate": MONEY, "net_amount": MONEY}
 NESTED = f"array<struct<{','.join(f'{name}:{kind}' for name, kind in ITEM_FIELDS.items())}>>"
+# Orders that one task nests.
+TASK_ORDERS = 50_000
 
 
 def nest_items(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -44,9 +46,21 @@ def _load(store: TableStore, res: Resource, batch: DataFrame) -> None:
         store.write_state(res.table, advanced)
 
 
-def _rows_of(store: TableStore, res: Resource, touched: DataFrame, key: str) -> DataFrame | None:
+def _dealt(touched: DataFrame) -> DataFrame:
+    """The touched orders, dealt over more tasks the more they are.
+
+    Joins with them keep this dealing. Names take many times the memory of their files, so that Spark would also send
+    millions of them to every task.
+    """
+    tasks = -(-touched.count() // TASK_ORDERS)
+    if tasks > int(touched.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        touched = touched.repartition(tasks, "name")
+    return touched.hint("merge") if tasks > 1 else touched
+
+
+def _rows_of(store: TableStore, res: Resource, parts: list[str], touched: DataFrame, key: str) -> DataFrame | None:
     """Stored rows of the touched orders, read from their parts alone."""
-    table = store.read_parts(res.table, PART, [str(r[0]) for r in touched.select(PART).distinct().collect()])
+    table = store.read_parts(res.table, PART, parts)
     return None if table is None else table.drop(PART).join(touched.select(F.col("name").alias(key)), key, "left_semi")
 
 
@@ -60,7 +74,8 @@ def load_orders_and_items(store: TableStore, orders: DataFrame | None, items: Da
             names.append(batch.select(F.col(res.keys[0]).alias("name")))
     touched = names[0] if len(names) == 1 else names[0].unionByName(names[1])
     touched = stage_table(touched.distinct().withColumn(PART, DOCUMENTS.part()), "touched-orders")
-    heads, rows = _rows_of(store, ORDERS, touched, "name"), _rows_of(store, ITEMS, touched, "order_name")
+    parts, touched = [str(r[0]) for r in touched.select(PART).distinct().collect()], _dealt(touched)
+    heads, rows = _rows_of(store, ORDERS, parts, touched, "name"), _rows_of(store, ITEMS, parts, touched, "order_name")
     if heads is not None:
         documents = heads.withColumn("items", F.lit(None).cast(NESTED)) if rows is None else nest_items(heads, rows)
         documents = documents.withColumn(PART, DOCUMENTS.part())

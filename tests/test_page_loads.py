@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from facetline.plans.ingestion import STOREFRONT_ORDERS, merge_batch, stored_table
-from facetline.plans.nested_loads import ITEMS, ORDERS, load_orders_and_items
+from facetline.plans.nested_loads import DOCUMENTS, ITEMS, ORDERS, load_orders_and_items
 from facetline.plans.page_loads import QUARANTINE, load_order_pages
 from facetline.sinks.merge import TableStore
 from facetline.sources.pages import page_text
@@ -89,3 +89,26 @@ def test_many_nested_orders_are_written_by_several_tasks(spark, tmp_path):
     # All these orders belong to one part of the table.
     written = [r["count"] for r in out.where("items[0].sku = sha2(name, 256)").groupBy(F.input_file_name()).count().collect()]
     assert sum(written) == n and max(written) <= n / 3
+
+
+def test_more_orders_are_nested_by_more_tasks(spark, tmp_path):
+    n, landed, nested = 200_000, F.lit(T0).cast("timestamp_ntz"), []
+
+    class Watched(TableStore):
+        def merge_parts(self, name, batch, *args):
+            if name == DOCUMENTS.table:
+                nested.extend(r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect())
+            super().merge_parts(name, batch, *args)
+
+    heads = spark.range(n).select(F.format_string("SO-%06d", "id").alias("name"), landed.alias("modified"), landed.alias("_db_updated_at"), F.lit(1).alias("docstatus"))
+    money = F.lit(1).cast("decimal(20,4)")
+    lines = heads.select(F.col("name").alias("order_name"), F.lit("a").alias("name"), "modified", "_db_updated_at", F.lit(1).alias("idx"),
+                         F.col("name").alias("sku"), money.alias("qty"), money.alias("rate"), money.alias("net_amount"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        out = load_orders_and_items(Watched(spark, str(tmp_path)), heads, lines)
+        assert out.where("size(items) = 1 and items[0].sku = name").count() == n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(nested) == n and max(nested) <= 60_000
