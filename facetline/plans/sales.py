@@ -63,11 +63,27 @@ class OrderSources:
                             stage_table(self.erp, "current-erp-orders"))
 
 
+# What the sales marts read of each order and of its storefront lines.
+SHOP_ORDER_COLUMNS = ["id", "order_number", "source_name", "total_price", "cancelled_status", "confirmed_status",
+                      "tags", "created_at", "updated_at", "_db_updated_at"]
+SHOP_LINE_FIELDS = ["id", "product_id", "variant_id", "sku", "barcode", "type", "quantity", "price", "total_discount"]
+ERP_ORDER_COLUMNS = ["name", "order_number", "haravan_order_id", "customer", "split_order_group", "primary_sales_person",
+                     "real_order_date", "financial_status", "fulfillment_status", "total_amount", "net_total",
+                     "paid_amount", "total_qty", "items", "sales_team", "docstatus", "creation", "modified",
+                     "_db_updated_at"]
+
+
 def order_sources(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame,
                   stage: bool = False) -> OrderSources:
-    """Current storefront and ERP orders from the raw landed versions."""
-    src = OrderSources(current_shop_orders(shop_orders),
-                       _matched_erp(current_erp_orders(erp_orders, deleted_docs)))
+    """Current storefront and ERP orders from the raw landed versions.
+
+    Finding the newest version shuffles every landed one, and a staged base is
+    written in full, so fields that no sales mart reads are left out first."""
+    shop = shop_orders.select(
+        *SHOP_ORDER_COLUMNS, F.struct("customer.id").alias("customer"),
+        F.transform("line_items", lambda x: F.struct(*[x[f].alias(f) for f in SHOP_LINE_FIELDS])).alias("line_items"))
+    erp = erp_orders.select(*ERP_ORDER_COLUMNS)
+    src = OrderSources(current_shop_orders(shop), _matched_erp(current_erp_orders(erp, deleted_docs)))
     return src.staged() if stage else src
 
 

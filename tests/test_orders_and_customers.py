@@ -60,6 +60,22 @@ def test_lines_match_by_position_and_storefront_values_win(order_tables):
     assert rows == [("2", 1, "2:21", 13), ("A", 1, "same", 13), ("A", 2, "gift", 13), ("B", 1, "same", 5)]
 
 
+def test_order_base_holds_only_fields_that_the_marts_read(order_tables):
+    src = order_sources(*order_tables)
+    assert not {"billing_address", "shipping_address", "transactions", "fulfillments"} & set(src.shop.columns)
+    assert not {"variant_title", "name"} & set(src.shop.schema["line_items"].dataType.elementType.names)
+    assert "payment_entry_references" not in src.erp.columns
+
+
+def test_orders_without_customer_lines_or_items_stay(spark):
+    shop = raw_table(spark, "shop_orders", shop_order(1, customer=None, line_items=None), shop_order(2, line_items=[None, line(5)]))
+    erp = raw_table(spark, "erp_orders", erp_order("A", "1", items=None), erp_order("B", " "))
+    tables = shop, erp, raw_table(spark, "deleted_docs")
+    assert sorted((r.order_id, r.customer_id) for r in unified_orders(*tables).collect()) == [("2", None), ("A", None), ("B", None)]
+    lines = unified_order_items(*tables).collect()
+    assert sorted((r.line_index, r.order_item_id, r.price) for r in lines) == [(1, "2:5", Decimal(7)), (2, "2", None)]
+
+
 def test_receivable_lines_keep_their_own_serials_and_unnamed_channels(order_tables):
     rows = receivable_lines(order_sources(*order_tables)).collect()
     assert [(r.order_id, r.order_item_id, r.serial_numbers, r.fulfillment_status, int(r.debt)) for r in rows] == [("A", "same", "X1", "Open", 200000)]
