@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -76,6 +77,17 @@ def test_orders_without_customer_lines_or_items_stay(spark):
     assert sorted((r.line_index, r.order_item_id, r.price) for r in lines) == [(1, "2:5", Decimal(7)), (2, "2", None)]
 
 
+def test_storefront_order_goes_to_its_newest_then_greatest_claim(spark, capsys):
+    erp = raw_table(spark, "erp_orders", erp_order("A", "1"), erp_order("B", "+1 "), erp_order("C", "1", modified=T[8]), erp_order("D", "x"), erp_order("E", ""),
+                    erp_order("F", "2", docstatus=2, modified=T[20]), erp_order("G", "2"), erp_order("G", "2"), erp_order("H", None))
+    found = order_sources(raw_table(spark, "shop_orders"), erp, raw_table(spark, "deleted_docs")).erp.select("name", "match_id", "items")
+    assert sorted(map(tuple, found.select("name", "match_id").collect())) == [
+        ("A", None), ("B", 1), ("C", None), ("D", None), ("E", None), ("G", 2), ("H", None)]
+    found.explain("formatted")
+    with_items = re.findall(r"\) Exchange\nInput [^\n]*\bitems#", capsys.readouterr().out)
+    assert len(with_items) == 1  # for the newest versions; the match shuffles keys alone
+
+
 def test_receivable_lines_keep_their_own_serials_and_unnamed_channels(order_tables):
     rows = receivable_lines(order_sources(*order_tables)).collect()
     assert [(r.order_id, r.order_item_id, r.serial_numbers, r.fulfillment_status, int(r.debt)) for r in rows] == [("A", "same", "X1", "Open", 200000)]
