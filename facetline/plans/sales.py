receivable_items: keep sales teams out of the staged order base

Symptom: receivable_items shuffled and staged the sales team of every ERP order, which it never reads.
Evidence: finding the newest ERP orders was the largest shuffle of the job, 64 MB over 0.07 GB of tables, and it is written again as the staged base; only attributions read the teams.
Fix: the order base has the teams as a table of their own, which is worked out only by jobs that read it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 685 -> 537 s, shuffle 3.45 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.93 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 310 -> 210 MB; at 6 GB of input CPU 2172 -> 1661 s, shuffle 20.90 -> 11.07 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 5.58 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 621 -> 319 MB; with hot keys, at 1 GB of input CPU 637 -> 644 s, shuffle 3.46 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.93 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 310 -> 210 MB.

@@ -53,13 +53,18 @@ class OrderSources:
     Build it once per job with :func:`order_sources`. A job whose plan reads
     the base in several branches (orders, lines, teams, serials) stages it,
     so the raw versions are deduplicated and matched once, not per branch.
+
+    The sales teams of the current ERP orders (``teams``) are a table of their
+    own, which is not staged: only attributions read them, and they would make
+    up much of every staged ERP order.
     """
     shop: DataFrame
     erp: DataFrame
+    teams: DataFrame
 
     def staged(self) -> "OrderSources":
         return OrderSources(stage_table(self.shop, "current-shop-orders"),
-                            stage_table(self.erp, "current-erp-orders"))
+                            stage_table(self.erp, "current-erp-orders"), self.teams)
 
 
 # What the sales marts read of each order and of its storefront lines.
@@ -68,8 +73,8 @@ SHOP_ORDER_COLUMNS = ["id", "order_number", "source_name", "total_price", "cance
 SHOP_LINE_FIELDS = ["id", "product_id", "variant_id", "sku", "barcode", "type", "quantity", "price", "total_discount"]
 ERP_ORDER_COLUMNS = ["name", "order_number", "haravan_order_id", "customer", "split_order_group", "primary_sales_person",
                      "real_order_date", "financial_status", "fulfillment_status", "total_amount", "net_total",
-                     "paid_amount", "total_qty", "items", "sales_team", "docstatus", "creation", "modified",
-                     "_db_updated_at"]
+                     "paid_amount", "total_qty", "items", "docstatus", "creation", "modified", "_db_updated_at"]
+ERP_TEAM_COLUMNS = ["name", "sales_team", "docstatus", "modified", "_db_updated_at"]
 
 
 def order_sources(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: DataFrame,
@@ -82,7 +87,9 @@ def order_sources(shop_orders: DataFrame, erp_orders: DataFrame, deleted_docs: D
         *SHOP_ORDER_COLUMNS, F.struct("customer.id").alias("customer"),
         F.transform("line_items", lambda x: F.struct(*[x[f].alias(f) for f in SHOP_LINE_FIELDS])).alias("line_items"))
     erp = erp_orders.select(*ERP_ORDER_COLUMNS)
-    src = OrderSources(current_shop_orders(shop), _matched_erp(current_erp_orders(erp, deleted_docs)))
+    teams = erp_orders.select(*ERP_TEAM_COLUMNS)
+    src = OrderSources(current_shop_orders(shop), _matched_erp(current_erp_orders(erp, deleted_docs)),
+                       current_erp_orders(teams, deleted_docs))
     return src.staged() if stage else src
 
 
@@ -240,7 +247,7 @@ ATTRIBUTION_COLUMNS = ["attribution_key", "order_id", "sales_person", "order_dat
 def sales_attributions(src: OrderSources) -> DataFrame:
     """Valid orders split over their sales-team members by percentage."""
     wide = sales_orders_wide(unified_orders_wide(src)).filter(F.col("erp_order_id").isNotNull())
-    teams = team_rows(src.erp)
+    teams = team_rows(src.teams)
     j = wide.join(teams, "erp_order_id")
     pct = F.coalesce(F.col("allocated_percentage"), F.lit(100).cast("decimal(9,4)"))
     share = lambda c: (F.col(c) * pct * F.lit(PERCENT)).cast("decimal(20,4)")
@@ -404,7 +411,7 @@ def sales_all_metrics(src: OrderSources, shop_orders: DataFrame, staff: DataFram
                          F.col("gross_amount").alias("product_total_price"))
     items = items.join(products, "product_id", "left")
 
-    teams = team_rows(src.erp).select(
+    teams = team_rows(src.teams).select(
         "erp_order_id", "order_sales_team_id", F.col("sales_person").alias("attributed_person"),
         "allocated_percentage", "allocated_amount")
 

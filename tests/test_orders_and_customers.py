@@ -65,7 +65,7 @@ def test_order_base_holds_only_fields_that_the_marts_read(order_tables):
     src = order_sources(*order_tables)
     assert not {"billing_address", "shipping_address", "transactions", "fulfillments"} & set(src.shop.columns)
     assert not {"variant_title", "name"} & set(src.shop.schema["line_items"].dataType.elementType.names)
-    assert "payment_entry_references" not in src.erp.columns
+    assert not {"payment_entry_references", "sales_team"} & set(src.erp.columns)
 
 
 def test_orders_without_customer_lines_or_items_stay(spark):
